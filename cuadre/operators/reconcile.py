@@ -69,7 +69,7 @@ def normalize_cutoff(df: DataFrame, column: str | None = None) -> DataFrame:
     """Cast the cut-off column (default: the first) to date and name it ``cutoff_date``."""
     column = column or df.columns[0]
     rest = [F.col(c) for c in df.columns if c != column]
-    return df.select(F.col(column).cast("date").alias("cutoff_date"), *rest)
+    return df.select(F.col(column).try_cast("date").alias("cutoff_date"), *rest)
 
 
 def find_date_column(df: DataFrame, date_names=DATE_NAMES) -> str:
@@ -158,7 +158,7 @@ def split_roles(
     return Roles(source_date, target_date, list(zip(src, tgt)), measures_src, unknown)
 
 
-def _prepare_sides(source: DataFrame, target: DataFrame, roles: Roles):
+def prepare_sides(source: DataFrame, target: DataFrame, roles: Roles):
     """Give both sides their reconciled names and types.
 
     Measures and all floating-point columns become decimal(29,2) on both sides;
@@ -267,7 +267,7 @@ def pair_sides(
     ``_target_row`` column, NULL exactly where that side did not join.
     """
     roles = roles or split_roles(source, target, measures)
-    s, t, names = _prepare_sides(source, target, roles)
+    s, t, names = prepare_sides(source, target, roles)
     text = {
         f.name
         for f in s.schema.fields
