@@ -155,7 +155,10 @@ def store_results(result: DataFrame, path: str) -> list[tuple]:
         F.collect_set(F.struct(*[F.col(c) for c in RESULT_PARTITIONS])).alias("partitions"),
     )
     replace_partitions(observed, path, RESULT_PARTITIONS)
-    metrics = obs.get
+    try:
+        metrics = dict(obs.get)
+    except Exception:
+        metrics = {}
     if not metrics.get("rows"):
         raise ValueError("the check produced no rows; nothing was stored")
     return sorted(tuple(p) for p in metrics["partitions"])
