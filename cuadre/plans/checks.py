@@ -28,6 +28,7 @@ from cuadre.operators.reconcile import (
     reconcile,
     split_roles,
 )
+from cuadre.operators.lookups import BROADCAST_MAX_ROWS
 from cuadre.operators.report import backfill_extra, render_report, stamp
 from cuadre.sinks.partitions import replace_partitions
 from cuadre.sources.templates import run_template
@@ -177,17 +178,18 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
 
 
 def written_rows(spark: SparkSession, path: str, partitions: list[tuple]) -> DataFrame:
-    """The stored rows of exactly the given (validation date, cut-off date, check id) partitions."""
+    """The stored rows of exactly the given (validation date, cut-off date, check id) partitions.
+
+    The partition list is small and broadcast, so Spark prunes the scan to
+    those partitions (dynamic partition pruning) instead of reading the table.
+    """
     stored = read_results(spark, path)
-    cond = None
-    for v, d, c in partitions:
-        one = (
-            (F.col("validation_date") == F.lit(v))
-            & (F.col("cutoff_date") == F.lit(d))
-            & (F.col("check_id") == F.lit(c))
-        )
-        cond = one if cond is None else cond | one
-    return stored.where(cond) if cond is not None else stored.limit(0)
+    wanted = spark.createDataFrame(
+        [tuple(p) for p in partitions], "validation_date date, cutoff_date date, check_id bigint"
+    )
+    if len(partitions) <= BROADCAST_MAX_ROWS:
+        wanted = F.broadcast(wanted)
+    return stored.join(wanted, list(RESULT_PARTITIONS), "left_semi").select(*stored.columns)
 
 
 def run_check(
