@@ -4,11 +4,12 @@ One load takes wide report rows, unpivots them into cells, resolves each
 cell through seven effective-dated dimensions (all broadcast after a size
 check, so the cells never shuffle for them), routes the value to its typed
 slot, attaches the batch id of the slice's file and stores the facts
-partitioned by slice: format code, cut-off date, entity type and entity code.
+partitioned by report period (format code and cut-off date).
 
-A load replaces exactly the slices it is asked for.  The fact write uses
-dynamic partition overwrite, so slices with new facts are replaced and all
-others stay; a requested slice that now yields no facts is emptied.  New
+A load replaces exactly the slices it is asked for (format code, cut-off
+date, entity type, entity code).  The fact write uses dynamic partition
+overwrite of the periods it touches; the other slices of those periods are
+carried over, and a requested slice that now yields no facts ends empty.  New
 files are appended to the batch registry before any fact uses their id, and
 every batch gets a Running event before the write and a Successful or Failed
 event after it.  Every step is idempotent, so rerunning a load that stopped
@@ -19,6 +20,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -41,6 +43,13 @@ log = logging.getLogger(__name__)
 
 SLICE_KEYS = ("format_code", "cutoff_date", "entity_type", "entity_code")
 
+# Default layout of the fact table: one partition per report period (format
+# and cut-off date).  A period holds every entity's slice of that report, so
+# partitions stay large and a load commits one folder per period it touches,
+# not one per slice.  Where slices themselves are large, SLICE_KEYS gives one
+# partition per slice and reloads rewrite nothing else.
+PERIOD_KEYS = ("format_code", "cutoff_date")
+
 # Columns of the cell fact table, in order.
 FACT_SCHEMA = (
     "format_id bigint, entity_id bigint, column_id bigint, unit_id bigint, line_id bigint, "
@@ -129,15 +138,16 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     return df.select(*[F.col(c).cast(FACT_TYPES[c]).alias(c) for c in FACT_COLUMNS])
 
 
-def write_facts(facts: DataFrame, path: str) -> list[tuple]:
-    """Replace the slices present in ``facts``; return those slices.
+def write_facts(facts: DataFrame, path: str, partition_by=None) -> set[tuple]:
+    """Replace the partitions present in ``facts``; return those partitions.
 
-    The slices are observed during the write itself, so the facts are computed once.
+    The partitions are observed during the write itself, so the facts are computed once.
     """
+    partition_by = list(partition_by or PERIOD_KEYS)
     obs = Observation("facts")
-    observed = facts.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in SLICE_KEYS])).alias("slices"))
-    replace_partitions(observed, path, SLICE_KEYS)
-    return [tuple(s) for s in observed_metrics(obs).get("slices") or []]
+    observed = facts.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in partition_by])).alias("parts"))
+    replace_partitions(observed, path, partition_by)
+    return {tuple(p) for p in observed_metrics(obs).get("parts") or []}
 
 
 def observed_metrics(obs: Observation) -> dict:
@@ -148,8 +158,14 @@ def observed_metrics(obs: Observation) -> dict:
         return {}
 
 
-def stored_slices(spark: SparkSession, path: str) -> set[tuple]:
-    """Slices that have files in the fact table, from its file listing (no data is read)."""
+def _partition_value(key: str, text: str):
+    if text == "__HIVE_DEFAULT_PARTITION__":
+        return None
+    return dt.date.fromisoformat(text) if FACT_TYPES[key] == "date" else int(text)
+
+
+def stored_partitions(spark: SparkSession, path: str, partition_by) -> set[tuple]:
+    """Partitions that have files in the fact table, from its file listing (no data is read)."""
     try:
         files = spark.read.parquet(path).inputFiles()
     except AnalysisException:
@@ -157,30 +173,56 @@ def stored_slices(spark: SparkSession, path: str) -> set[tuple]:
     found = set()
     for f in files:
         values = dict(part.split("=", 1) for part in f.split("/") if "=" in part)
-        if all(k in values for k in SLICE_KEYS):
-            found.add(
-                (
-                    int(values["format_code"]),
-                    dt.date.fromisoformat(values["cutoff_date"]),
-                    int(values["entity_type"]),
-                    int(values["entity_code"]),
-                )
-            )
+        if all(k in values for k in partition_by):
+            found.add(tuple(_partition_value(k, values[k]) for k in partition_by))
     return found
 
 
-def empty_slices(spark: SparkSession, path: str, slices) -> int:
-    """Empty those of the given slices that still hold files; return how many."""
-    if not slices:
+def empty_partitions(spark: SparkSession, path: str, partitions, partition_by) -> int:
+    """Empty those of the given partitions that still hold files; return how many."""
+    if not partitions:
         return 0
-    present = set(slices) & stored_slices(spark, path)
+    present = {p for p in set(partitions) & stored_partitions(spark, path, partition_by) if None not in p}
     if present:
-        clear_partitions(
-            spark, path, FACT_DATA_SCHEMA, [dict(zip(SLICE_KEYS, s)) for s in sorted(present)]
-        )
+        data_schema = ", ".join(f"{c} {FACT_TYPES[c]}" for c in FACT_COLUMNS if c not in partition_by)
+        clear_partitions(spark, path, data_schema, [dict(zip(partition_by, p)) for p in sorted(present)])
     return len(present)
 
 
+def replace_slices(
+    spark: SparkSession,
+    facts: DataFrame,
+    path: str,
+    requested: DataFrame,
+    partition_by=None,
+    staging: str | None = None,
+) -> dict:
+    """Make the requested slices of the fact table hold exactly ``facts``; leave all others.
+
+    With partitions coarser than a slice, the other slices of each touched
+    partition are carried over: they and the new facts are first written to
+    ``staging`` (a folder of this run), then the touched partitions are
+    replaced from there.  With one partition per slice nothing needs carrying
+    and the facts are written directly.  Touched partitions left without rows
+    are emptied.
+    """
+    partition_by = list(partition_by or PERIOD_KEYS)
+    requested = requested.select(*SLICE_KEYS).distinct()
+    touched = {tuple(r) for r in requested.select(*partition_by).distinct().collect()}
+    source = facts.select(*FACT_COLUMNS)
+    if set(partition_by) != set(SLICE_KEYS) and touched & stored_partitions(spark, path, partition_by):
+        if staging is None:
+            raise ValueError("replacing slices inside shared partitions needs a staging folder")
+        current = read_facts(spark, path)
+        keep = current.join(bounded_broadcast(requested.select(*partition_by).distinct()), partition_by, "left_semi")
+        keep = keep.join(bounded_broadcast(requested), list(SLICE_KEYS), "left_anti").select(*FACT_COLUMNS)
+        source.unionByName(keep).write.mode("overwrite").parquet(staging)
+        source = spark.read.parquet(staging).select(*FACT_COLUMNS)
+    written = write_facts(source, path, partition_by)
+    emptied = empty_partitions(spark, path, touched - written, partition_by)
+    return {"partitions_written": len(written), "partitions_emptied": emptied}
+
+
 def load_report(
     spark: SparkSession,
     rows: DataFrame,
@@ -190,12 +232,14 @@ def load_report(
     status: StatusLog,
     run_time: dt.datetime | None = None,
     also_replace=(),
+    partition_by=None,
 ) -> dict:
     """Load wide rows into the fact table, replacing every slice they hold.
 
     ``also_replace`` names further slices (tuples of format code, cut-off
     date, entity type, entity code) to replace; those without facts in
-    ``rows`` end up empty.  Returns counts of the run.
+    ``rows`` end up empty.  ``partition_by`` is the table's layout (see
+    ``PERIOD_KEYS``).  Returns counts of the run.
     """
     run_time = run_time or run_clock()
     file_batches = registry.register(files_of(rows), run_time)
@@ -203,10 +247,14 @@ def load_report(
     status.record(batches, "Running", LOAD_PROCESS)
     try:
         facts = build_facts(rows, dims, batches)
-        written = set(write_facts(facts, facts_path))
-        requested = {tuple(r) for r in rows.select(*SLICE_KEYS).distinct().collect()}
-        requested |= {tuple(s) for s in also_replace}
-        emptied = empty_slices(spark, facts_path, requested - written)
+        requested = rows.select(*SLICE_KEYS).distinct()
+        if also_replace:
+            extra = rows.sparkSession.createDataFrame(
+                [tuple(s) for s in also_replace], "format_code int, cutoff_date date, entity_type int, entity_code int"
+            )
+            requested = requested.unionByName(extra)
+        staging = f"{facts_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
+        outcome = replace_slices(spark, facts, facts_path, requested, partition_by, staging)
     except PySparkException as e:
         state = e.getSqlState() or DEFAULT_SQLSTATE
         status.record(batches, "Failed", LOAD_PROCESS, state)
@@ -215,4 +263,4 @@ def load_report(
         status.record(batches, "Failed", LOAD_PROCESS, DEFAULT_SQLSTATE)
         raise
     status.record(batches, "Successful", LOAD_PROCESS)
-    return {"slices_written": len(written), "slices_emptied": emptied}
+    return outcome

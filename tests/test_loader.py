@@ -111,6 +111,25 @@ def test_reload_replaces_and_empties(spark, scratch):
     assert {r["status"] for r in final} == {"Successful"}
 
 
+def test_reload_of_one_slice_keeps_its_period_neighbours(spark, scratch):
+    first, registry, _ = load_once(spark, scratch, [row(), row(code=6, seq=2)])
+    before = sorted(map(tuple, first.where("entity_code = 6").collect()), key=repr)
+    out, _, _ = load_once(spark, scratch, [row(c2="99.5")], registry)
+    rows = out.collect()
+    assert sorted((tuple(r) for r in rows if r["entity_code"] == 6), key=repr) == before
+    assert [r["amount_value"] for r in rows if r["entity_code"] == 5 and r["amount_value"] is not None] == [99.5]
+
+
+def test_slice_layout_replaces_in_place(spark, scratch):
+    registry = B.BatchRegistry(spark, f"{scratch}/registry")
+    status = B.StatusLog(spark, f"{scratch}/status")
+    for c2 in ("1.5", "2.5"):
+        df = spark.createDataFrame([row(c2=c2), row(code=6, seq=2)], ROW_SCHEMA)
+        L.load_report(spark, df, dims(spark), registry, f"{scratch}/facts", status, partition_by=L.SLICE_KEYS)
+    out = L.read_facts(spark, f"{scratch}/facts").collect()
+    assert len(out) == 8 and 2.5 in [r["amount_value"] for r in out]
+
+
 def test_unknown_entity_reload_has_no_duplicates(spark, scratch):
     load_once(spark, scratch, [row(code=6)])
     out, _, _ = load_once(spark, scratch, [row(code=6)])
