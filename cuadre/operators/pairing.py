@@ -60,6 +60,9 @@ def pair_leftovers(
     both = side(sources, "s", s_value, s_amount, s_key).unionByName(
         side(targets, "t", t_value, t_amount, t_key)
     )
+    # Only blocks holding both sides can pair; the rest never reach Python.
+    two_sided = both.groupBy(*block).agg(F.countDistinct("side").alias("_sides")).where(F.col("_sides") == 2)
+    both = both.join(two_sided.select(*block), block, "left_semi")
     block_fields = [f for f in both.schema.fields if f.name in block]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in block_fields)
     schema += ", s_value string, t_value string, s_amount string, t_amount string, diff_cents bigint"

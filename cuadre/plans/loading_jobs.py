@@ -65,12 +65,19 @@ def _rows(spark, root) -> DataFrame:
     return read_table(spark, root, "report_rows")
 
 
-def lazy_facts(spark: SparkSession, root: str) -> DataFrame:
-    """The facts a clean load of all report rows stores, as one lazy plan (nothing written)."""
+def lazy_facts(spark: SparkSession, root: str, with_batches: bool = True) -> DataFrame:
+    """The facts a clean load of all report rows stores, as one plan (nothing written).
+
+    Reports that do not look at batch ids pass ``with_batches=False`` and skip
+    numbering new files; their ``batch_id`` is NULL.
+    """
     rows = _rows(spark, root)
-    registry = read_table(spark, root, "batch_registry")
-    assigned = B.assign_batch_ids(B.files_of(rows), registry)
-    return L.build_facts(rows, Dimensions.read(spark, root), L.slice_batches(rows, assigned))
+    if with_batches:
+        registry = read_table(spark, root, "batch_registry")
+        batches = L.slice_batches(rows, B.assign_batch_ids(B.files_of(rows), registry))
+    else:
+        batches = rows.select(*L.SLICE_KEYS).limit(0).withColumn("batch_id", F.lit(None).cast("bigint"))
+    return L.build_facts(rows, Dimensions.read(spark, root), batches)
 
 
 def _hot_slice(rows: DataFrame):
@@ -309,7 +316,7 @@ def dropped_cells_by_format(spark: SparkSession, root: str) -> DataFrame:
 
 def unresolved_cells(spark: SparkSession, root: str) -> DataFrame:
     """Per slice: facts whose entity, column, unit, line or type did not resolve."""
-    facts = lazy_facts(spark, root)
+    facts = lazy_facts(spark, root, with_batches=False)
     untyped = F.col("amount_value").isNull() & F.col("integer_value").isNull() & F.col("date_value").isNull() & F.col("text_value").isNull()
     return facts.groupBy(*SLICE_KEYS).agg(
         F.count(F.lit(1)).alias("facts"),
@@ -321,7 +328,7 @@ def unresolved_cells(spark: SparkSession, root: str) -> DataFrame:
 
 def cell_totals_by_unit(spark: SparkSession, root: str) -> DataFrame:
     """Loaded amounts per slice, capture unit and column."""
-    return lazy_facts(spark, root).groupBy(*SLICE_KEYS, "unit_id", "column_id").agg(
+    return lazy_facts(spark, root, with_batches=False).groupBy(*SLICE_KEYS, "unit_id", "column_id").agg(
         F.sum("amount_value").alias("amount_total"),
         F.count("amount_value").alias("amount_cells"),
         F.sum(F.col("integer_value").cast("bigint")).alias("integer_total"),
@@ -330,7 +337,7 @@ def cell_totals_by_unit(spark: SparkSession, root: str) -> DataFrame:
 
 def line_value_history(spark: SparkSession, root: str) -> DataFrame:
     """Each line's amount per cut-off date and its change from the previous reported date."""
-    facts = lazy_facts(spark, root).where(
+    facts = lazy_facts(spark, root, with_batches=False).where(
         F.col("amount_value").isNotNull() & F.col("entity_id").isNotNull() & F.col("line_id").isNotNull() & F.col("column_id").isNotNull()
     )
     series = ["entity_id", "format_code", "line_id", "column_id"]
@@ -356,7 +363,7 @@ def cell_value_outliers(spark: SparkSession, root: str) -> DataFrame:
     sorted with spilling instead of being held in memory.
     """
     group = ["format_code", "line_id", "column_id", "cutoff_date"]
-    facts = lazy_facts(spark, root).where(
+    facts = lazy_facts(spark, root, with_batches=False).where(
         F.col("amount_value").isNotNull() & F.col("line_id").isNotNull() & F.col("column_id").isNotNull()
     ).select(*group, "entity_id", "entity_type", "entity_code", "amount_value")
     facts = facts.checkpoint(eager=True)
@@ -410,7 +417,7 @@ def load_control_totals(spark: SparkSession, root: str) -> DataFrame:
 
 def entity_type_totals(spark: SparkSession, root: str) -> DataFrame:
     """Loaded amounts by entity type, format and cut-off date."""
-    return lazy_facts(spark, root).groupBy("entity_type", "format_code", "cutoff_date").agg(
+    return lazy_facts(spark, root, with_batches=False).groupBy("entity_type", "format_code", "cutoff_date").agg(
         F.countDistinct("entity_code").alias("entities"),
         F.count(F.lit(1)).alias("facts"),
         F.sum("amount_value").alias("amount_total"),
