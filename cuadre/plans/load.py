@@ -37,6 +37,7 @@ from cuadre.operators.batches import (
 )
 from cuadre.operators.cells import keep_cell, route_typed_values, unpivot_cells
 from cuadre.operators.lookups import Dimensions, bounded_broadcast, resolve_cells
+from cuadre.operators.parallel import spread
 from cuadre.sinks.partitions import clear_partitions, replace_partitions
 
 log = logging.getLogger(__name__)
@@ -83,7 +84,7 @@ def run_clock(zone: str = DEFAULT_ZONE) -> dt.datetime:
 
 def wide_cells(rows: DataFrame) -> DataFrame:
     """Cells of the wide rows, each carrying its row's first column for date decoding."""
-    return unpivot_cells(rows, carry={"row_col1": "col1"})
+    return unpivot_cells(spread(rows), carry={"row_col1": "col1"})
 
 
 def resolved_cells(rows: DataFrame, dims: Dimensions) -> DataFrame:
