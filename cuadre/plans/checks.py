@@ -165,9 +165,17 @@ def store_results(result: DataFrame, path: str) -> list[tuple]:
     return sorted(tuple(p) for p in metrics["partitions"])
 
 
-def read_results(spark: SparkSession, path: str) -> DataFrame:
-    """The stored result table with its partition columns typed and last."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
+def read_results(spark: SparkSession, path: str, schema=None) -> DataFrame:
+    """The stored result table with its partition columns typed and last.
+
+    Checks of different widths share the table, so without ``schema`` the
+    file schemas are merged; a reader that knows what it wrote passes it and
+    skips that pass over the file footers.
+    """
+    if schema is not None:
+        df = spark.read.schema(schema).parquet(path)
+    else:
+        df = spark.read.option("mergeSchema", "true").parquet(path)
     value_cols = [c for c in df.columns if c not in RESULT_PARTITIONS and c not in ("cutoff_date",)]
     return df.select(
         F.col("cutoff_date").cast("date").alias("cutoff_date"),
@@ -177,13 +185,13 @@ def read_results(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def written_rows(spark: SparkSession, path: str, partitions: list[tuple]) -> DataFrame:
+def written_rows(spark: SparkSession, path: str, partitions: list[tuple], schema=None) -> DataFrame:
     """The stored rows of exactly the given (validation date, cut-off date, check id) partitions.
 
     The partition list is small and broadcast, so Spark prunes the scan to
     those partitions (dynamic partition pruning) instead of reading the table.
     """
-    stored = read_results(spark, path)
+    stored = read_results(spark, path, schema)
     wanted = spark.createDataFrame(
         [tuple(p) for p in partitions], "validation_date date, cutoff_date date, check_id bigint"
     )
@@ -206,8 +214,9 @@ def run_check(
     """Run one check end to end and return the rows it stored."""
     definition = lookup_check(catalog, check_id)
     rec = reconcile_check(spark, definition, source, cutoff_date, operator, tolerance)
-    partitions = store_results(check_result(rec, validation_date, check_id), result_path)
-    return written_rows(spark, result_path, partitions)
+    result = check_result(rec, validation_date, check_id)
+    partitions = store_results(result, result_path)
+    return written_rows(spark, result_path, partitions, result.schema)
 
 
 def run_all_checks(
