@@ -262,7 +262,7 @@ def run_all_checks(
         for r in results[1:]:
             combined = combined.unionByName(r, allowMissingColumns=True)
         partitions = store_results(combined, result_path)
-        stored = written_rows(spark, result_path, partitions)
+        stored = written_rows(spark, result_path, partitions, combined.schema)
         counts = stored.groupBy("check_id").agg(
             F.count(F.lit(1)).alias("rows"),
             *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("match", "missing", "extra", "mismatch")],
