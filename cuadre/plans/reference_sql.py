@@ -20,8 +20,17 @@ BASES = {
     "pairings": ["portfolio_check_pairings"],
     "rendered": ["portfolio_check_pairings", "pairings_rendered"],
     "stored": ["portfolio_check_pairings", "pairings_rendered", "pairings_stored"],
+    "resolved": ["resolved_report_cells"],
+    "cells": ["report_cells"],
+}
+_BASE_NAMES = {
+    "loaded_cell_facts": "facts",
+    "portfolio_check_pairings": "pairings",
+    "pairings_rendered": "rendered",
+    "pairings_stored": "stored",
+    "resolved_report_cells": "resolved",
+    "report_cells": "resolved_src",
 }
-_BASE_NAMES = {"loaded_cell_facts": "facts", "portfolio_check_pairings": "pairings", "pairings_rendered": "rendered", "pairings_stored": "stored"}
 
 # Job name -> (base or None, file).
 JOB_SQL: dict[str, tuple[str | None, str]] = {
@@ -70,6 +79,13 @@ JOB_SQL: dict[str, tuple[str | None, str]] = {
     "facts_per_batch": ("facts", "facts_by_batch"),
     "line_value_history": ("facts", "facts_line_history"),
     "delete_slice": ("facts", "facts_outside_busiest_slice"),
+    "cell_value_outliers": ("facts", "facts_amount_outliers"),
+    "resolve_dimensions": ("resolved", "resolved_cells_listed"),
+    "route_typed_values": ("resolved", "typed_cell_values"),
+    "invalid_cell_values": ("resolved", "invalid_typed_cells"),
+    "latest_submission_rows": (None, "latest_submission_rows"),
+    "sibling_cell_lookup": ("cells", "sibling_first_columns"),
+    "outer_key_join": (None, "portfolio_check_103_pairings"),
 }
 
 
