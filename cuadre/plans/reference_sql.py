@@ -86,6 +86,10 @@ JOB_SQL: dict[str, tuple[str | None, str]] = {
     "latest_submission_rows": (None, "latest_submission_rows"),
     "sibling_cell_lookup": ("cells", "sibling_first_columns"),
     "outer_key_join": (None, "portfolio_check_103_pairings"),
+    "assign_batch_ids": (None, "file_batch_ids"),
+    "load_report_slice": ("facts", "facts_busiest_slice"),
+    "slice_semi_join": ("facts", "facts_two_busiest_slices"),
+    "restart_check_run": ("stored", "pairings_stored_rerun"),
 }
 
 
