@@ -90,6 +90,8 @@ JOB_SQL: dict[str, tuple[str | None, str]] = {
     "load_report_slice": ("facts", "facts_busiest_slice"),
     "slice_semi_join": ("facts", "facts_two_busiest_slices"),
     "restart_check_run": ("stored", "pairings_stored_rerun"),
+    "submission_scan": (None, "busiest_entity_slice_rows"),
+    "validate_extract": (None, "extract_row_problems"),
 }
 
 
