@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from cuadre.functions.numbers import INT_MAX, INT_MIN, decode_packed_date, is_number, to_number
 from cuadre.operators import batches as B
+from cuadre.operators.cells import unpivot_cells as unpivot
 from cuadre.operators.cells import (
     AMOUNT,
     DATE,
@@ -27,7 +28,14 @@ from cuadre.operators.cells import (
     cast_wide_columns,
     wide_columns,
 )
-from cuadre.operators.lookups import Dimensions, bounded_broadcast, lookup, valid_on, with_sibling
+from cuadre.operators.lookups import (
+    Dimensions,
+    bounded_broadcast,
+    lookup,
+    resolve_format,
+    valid_on,
+    with_sibling,
+)
 from cuadre.operators.slices import SLICE_KEYS, delete_slices, match_slice
 from cuadre.operators.stats import group_median
 from cuadre.plans import load as L
@@ -102,8 +110,6 @@ def cast_wide(spark: SparkSession, root: str) -> DataFrame:
 
 def unpivot_cells(spark: SparkSession, root: str) -> DataFrame:
     """One cell per non-NULL captured value."""
-    from cuadre.operators.cells import unpivot_cells as unpivot
-
     return unpivot(_rows(spark, root))
 
 
@@ -127,8 +133,6 @@ def effective_dated_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Format version valid on each (format code, cut-off date) delivered."""
     pairs = _rows(spark, root).select("format_code", "cutoff_date").distinct()
     dims = Dimensions.read(spark, root)
-    from cuadre.operators.lookups import resolve_format
-
     return resolve_format(pairs, dims, how="left").select("format_code", "cutoff_date", "format_id")
 
 
@@ -142,8 +146,6 @@ def dimension_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 def sibling_cell_lookup(spark: SparkSession, root: str) -> DataFrame:
     """Each cell with the first column of every wide row sharing its slice, unit, line and row number."""
-    from cuadre.operators.cells import unpivot_cells as unpivot
-
     rows = _rows(spark, root)
     key = ["format_code", "cutoff_date", "entity_type", "entity_code", "unit_code", "line_code", "seq"]
     return with_sibling(unpivot(rows), rows, key, "col1", "sibling_col1")
@@ -568,8 +570,6 @@ def unregistered_files(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_amount_quantiles(spark: SparkSession, root: str, accuracy: int = 10_000) -> DataFrame:
     """Approximate median, 90th and 99th percentile of captured numbers per format and column."""
-    from cuadre.operators.cells import unpivot_cells as unpivot
-
     cells = unpivot(_rows(spark, root), ids=("format_code",))
     nums = cells.select("format_code", "column_no", to_number(F.col("value")).alias("x")).where(F.col("x").isNotNull())
     q = F.percentile_approx("x", [0.5, 0.9, 0.99], accuracy)

@@ -16,7 +16,6 @@ from decimal import Decimal
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cuadre.functions.compare import DEFAULT_TOLERANCE, all_of, any_of
 from cuadre.functions.numbers import NUMBER_PATTERN
