@@ -22,6 +22,7 @@ BASES = {
     "stored": ["portfolio_check_pairings", "pairings_rendered", "pairings_stored"],
     "resolved": ["resolved_report_cells"],
     "cells": ["report_cells"],
+    "three_checks": ["portfolio_check_pairings", "arrears_check_pairings", "risk_check_pairings"],
 }
 _BASE_NAMES = {
     "loaded_cell_facts": "facts",
@@ -30,6 +31,8 @@ _BASE_NAMES = {
     "pairings_stored": "stored",
     "resolved_report_cells": "resolved",
     "report_cells": "resolved_src",
+    "arrears_check_pairings": "arrears_pairings",
+    "risk_check_pairings": "risk_pairings",
 }
 
 # Job name -> (base or None, file).
@@ -92,6 +95,7 @@ JOB_SQL: dict[str, tuple[str | None, str]] = {
     "restart_check_run": ("stored", "pairings_stored_rerun"),
     "submission_scan": (None, "busiest_entity_slice_rows"),
     "validate_extract": (None, "extract_row_problems"),
+    "mismatch_amounts": ("three_checks", "mismatch_principal_differences"),
 }
 
 
