@@ -96,6 +96,7 @@ JOB_SQL: dict[str, tuple[str | None, str]] = {
     "submission_scan": (None, "busiest_entity_slice_rows"),
     "validate_extract": (None, "extract_row_problems"),
     "mismatch_amounts": ("three_checks", "mismatch_principal_differences"),
+    "duplicate_keys_report": (None, "repeated_reconciliation_keys"),
 }
 
 
