@@ -23,6 +23,12 @@ BASES = {
     "resolved": ["resolved_report_cells"],
     "cells": ["report_cells"],
     "three_checks": ["portfolio_check_pairings", "arrears_check_pairings", "risk_check_pairings"],
+    "four_checks": [
+        "portfolio_check_pairings",
+        "arrears_check_pairings",
+        "portfolio_check_103_classified",
+        "risk_check_pairings",
+    ],
 }
 _BASE_NAMES = {
     "loaded_cell_facts": "facts",
@@ -33,6 +39,7 @@ _BASE_NAMES = {
     "report_cells": "resolved_src",
     "arrears_check_pairings": "arrears_pairings",
     "risk_check_pairings": "risk_pairings",
+    "portfolio_check_103_classified": "check_103_pairings",
 }
 
 # Job name -> (base or None, file).
@@ -97,6 +104,8 @@ JOB_SQL: dict[str, tuple[str | None, str]] = {
     "validate_extract": (None, "extract_row_problems"),
     "mismatch_amounts": ("three_checks", "mismatch_principal_differences"),
     "duplicate_keys_report": (None, "repeated_reconciliation_keys"),
+    "check_status_summary": ("four_checks", "stored_status_summary"),
+    "partition_counts": ("four_checks", "stored_partition_rows"),
 }
 
 
