@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm import decontamination, mixing, near_duplicates, quality
+from cuadre.llm import decontamination, line_duplicates, mixing, near_duplicates, quality
 from cuadre.sources.tables import read_table
 
 
@@ -19,6 +19,11 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
     return entries.withColumn("base_failed", ~quality.passes(1)).withColumn("kept", quality.passes(1) & quality.passes(2))
 
 
+def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines of five words and more that repeat an earlier line of the corpus, with that line."""
+    return line_duplicates.repeated_lines(read_table(spark, root, "documents"))
+
+
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Groups of documents whose three-word shingles agree by 85 percent; the smallest id of a group is kept."""
     groups = near_duplicates.groups(read_table(spark, root, "documents"), width=3, percent=85)

@@ -30,8 +30,9 @@ from pyspark.sql import types as T
 from xxhash import xxh3_64_intdigest
 
 from cuadre.llm.components import components
+from cuadre.llm.membership import maybe_in, without
 from cuadre.llm.tables import stored
-from cuadre.llm.text import free_name, lower_ascii, whole, windows64
+from cuadre.llm.text import lower_ascii, whole, windows64
 
 TREES = 16
 DEPTH = 8
@@ -114,8 +115,8 @@ def confirmed(pairs: DataFrame, docs: DataFrame, id_col: str, text_col: str, wid
             out.append(100 * both >= percent * (len(s) + len(t) - both))
         return pa.array(out, pa.bool_())
 
-    ends = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    texts = stored(docs.select(F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text")).join(ends, "id").dropDuplicates(["id"]), "near-texts")
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("id"))
+    texts = stored(maybe_in(docs.select(F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text")), F.col("id"), ends, "id"), "near-texts")
     return (
         pairs.join(texts.select(F.col("id").alias("a"), F.col("text").alias("left")), "a")
         .join(texts.select(F.col("id").alias("b"), F.col("text").alias("right")), "b")
@@ -136,3 +137,17 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", widt
         sketches.select("id", "n_shingles").join(roots, F.col("id") == F.col("node"), "left")
         .select(F.col("id").alias(id_col), "n_shingles", F.coalesce("root", "id").alias("component_id"))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **how) -> DataFrame:
+    """``docs`` with one document of each near-duplicate group, the one with the smallest id.
+
+    Rows that are equal in id and text are one document as well.
+    """
+    found = stored(groups(docs, id_col, text_col, **how), "near-groups")
+    gone = found.where(F.col(id_col) != F.col("component_id")).select(F.col(id_col).alias("gone_id"))
+    repeated = found.groupBy(id_col).count().where("count > 1").select(F.col(id_col).alias("gone_id"))
+    kept = without(docs, id_col, stored(gone.distinct(), "near-dropped"))
+    repeated = stored(repeated, "near-repeated")
+    again = maybe_in(kept, F.col(id_col), repeated, "gone_id").dropDuplicates([id_col, text_col])
+    return maybe_in(kept, F.col(id_col), repeated, "gone_id", inside=False).unionAll(again)
