@@ -29,7 +29,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cuadre.llm.membership import maybe_in
+from cuadre.llm.membership import maybe_in, without
 from cuadre.llm.tables import stored
 from cuadre.llm.text import free_name, whole
 
@@ -51,13 +51,12 @@ def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return lines.select((F.col("id") * F.lit(LINES) + F.col("no")).cast("decimal(31,0)").alias("place"), "line")
 
 
-def _words(line: Column) -> Column:
-    """Hashes of the line's words, in order."""
-    return F.transform(F.split(F.btrim(line, F.lit(SPACES)), r"[\x20\x09-\x0D]+"), lambda w: F.xxhash64(w))
+def _bucket(word: Column) -> Column:
+    return F.xxhash64(word).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
 
 
-def _bucket(word: Column) -> Column:
-    return word.bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+def _split(line: Column) -> Column:
+    return F.split(F.btrim(line, F.lit(SPACES)), r"[\x20\x09-\x0D]+")
 
 
 def _rarity(words: DataFrame) -> Column:
@@ -68,36 +67,61 @@ def _rarity(words: DataFrame) -> Column:
     return F.split(F.lit(classes), ",").cast("array<bigint>")
 
 
-def _tokens(line: Column, rarity: Column, min_words: int) -> Column:
-    """The line's distinct tokens as hashes, rare ones first; none for lines too short to be removed.
+def _words(line: Column, rarity: Column) -> Column:
+    """The line's words as hashes whose upper bits are the word's rarity class: plain order puts rare words first."""
+    return F.transform(_split(line), lambda w: F.shiftleft(F.get(rarity, _bucket(w)), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8)))
+
+
+def _token(words: Column, word: Column, i: Column) -> Column:
+    """Hash of the run of words that starts at ``i``."""
+    return F.xxhash64(word, *[F.get(words, i + k) for k in range(1, SHINGLE)])
+
+
+def _n_runs(words: Column) -> Column:
+    return F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1))
+
 
-    A token's upper bits are the rarity class of its first word, so plain order is order by rarity.
+def _tokens(words: Column) -> Column:
+    """All distinct tokens of a line."""
+    return F.array_distinct(F.slice(F.transform(words, lambda w, i: _token(words, w, i)), F.lit(1), _n_runs(words)))
+
+
+def _first_tokens(words: Column, percent: int) -> Column:
+    """The line's first tokens by the rarity of their first word, enough of them for the prefix filter.
+
+    The filter needs the first n - ceil(n * percent / 100) + 1 distinct tokens. Tokens with that many
+    distinct first words hold at least these, and only they are built. ``at`` counts the distinct first
+    words up to the token's own, so at least ``at`` - 1 distinct tokens come before it.
     """
-    def run(h: Column) -> Callable[[Column, Column], Column]:
-        return lambda word, i: F.shiftleft(F.get(rarity, _bucket(word)), 56).bitwiseOR(
-            F.shiftrightunsigned(F.xxhash64(word, *[F.get(h, i + k) for k in range(1, SHINGLE)]), 8))
+    n = _n_runs(words)
+    starts = F.sort_array(F.array_distinct(F.slice(words, F.lit(1), n)))
+    enough = F.least(n - F.ceil(n * percent / 100) + 1, F.size(starts)).cast("int")
+    return _let(starts, lambda s: _let(F.element_at(s, enough), lambda last: F.array_compact(F.transform(words, lambda w, i: F.when(
+        (w <= last) & (i < n), F.struct(_token(words, w, i).alias("token"), F.array_position(s, w).alias("at")))))))
 
-    return _let(_words(line), lambda h: F.when(
-        (F.size(h) >= min_words) & (F.length(F.btrim(line, F.lit(SPACES))) > 0),
-        F.sort_array(F.array_distinct(F.slice(F.transform(h, run(h)), F.lit(1), F.greatest(F.size(h) - (SHINGLE - 1), F.lit(1))))),
-    ).otherwise(F.array().cast("array<bigint>")))
+
+def _exact_copies(lines: DataFrame) -> DataFrame:
+    """Lines (x) that equal an earlier line, with the first such line (y)."""
+    keyed = stored(lines.select("place", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2")), "line-keys")
+    first = keyed.groupBy("k1", "k2").agg(F.min("place").alias("y"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
+    return stored(keyed.join(first, ["k1", "k2"]).where("place > y").select(F.col("place").alias("x"), "y"), "line-copies")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per line to remove: its document and number, and those of an earlier line like it."""
-    lines = _lines(docs, id_col, text_col)
-    rarity = _rarity(docs.select(F.explode(_words(whole(F.col(text_col)))).alias("word")))
-
-    def least_overlap(n: Column) -> Column:
-        return F.ceil(n * percent / 100)
-
-    prefix = _let(_tokens(F.col("line"), rarity, min_words), lambda k: F.struct(F.size(k).alias("n"), F.slice(k, 1, (F.size(k) - least_overlap(F.size(k)) + 1).cast("int")).alias("first")))
-    prefixes = stored(lines.select("place", prefix.alias("p")).where("p.n > 0").select("place", "p.*"), "line-prefixes")
-    shared = stored(prefixes.select(F.explode("first").alias("token")).groupBy("token").count().where("count > 1").select("token"), "line-tokens")
-    entries = prefixes.select("place", "n", F.posexplode("first").alias("at", "token"))
-    entries = stored(maybe_in(entries, F.col("token"), shared, "token"), "line-entries")
+    long_enough = F.btrim(F.col("line"), F.lit(SPACES)).rlike(r"^([^\x20\x09-\x0D]+([\x20\x09-\x0D]+|$)){%d}" % max(min_words, 1))
+    lines = _lines(docs, id_col, text_col).where(long_enough)
+    copies = _exact_copies(lines)
+    lines = without(lines, "place", copies.select("x").distinct())
+    rarity = _rarity(docs.select(F.explode(_split(whole(F.col(text_col)))).alias("word")))
+
+    prefix = _let(_words(F.col("line"), rarity), lambda w: _first_tokens(w, percent))
+    prefixes = stored(lines.select("place", prefix.alias("first")), "line-prefixes")
+    shared = stored(prefixes.select(F.explode("first.token").alias("token")).groupBy("token").count().where("count > 1").select("token"), "line-tokens")
+    entries = stored(maybe_in(prefixes.select("place", F.inline("first")), F.col("token"), shared, "token").join(shared, "token", "left_semi"), "line-entries")
     sets = stored(
-        maybe_in(lines, F.col("place"), entries.select("place"), "place").select("place", _tokens(F.col("line"), rarity, min_words).alias("tokens")),
+        maybe_in(lines, F.col("place"), entries.select("place"), "place")
+        .select("place", _let(_words(F.col("line"), rarity), _tokens).alias("tokens")),
         "line-sets",
     )
 
@@ -113,17 +137,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
 
     earliest = entries.groupBy("token").agg(F.min("place").alias("y"))
     settled = stored(verified(entries.select("token", F.col("place").alias("x")).join(earliest, "token").where("y < x").select("x", "y").distinct()), "line-matches")
-    open_ = entries.join(settled.select(F.col("x").alias("place")), "place", "left_anti").select("token", F.col("place").alias("x"), F.col("n").alias("xn"), F.col("at").alias("xat"))
-    earlier = entries.select("token", F.col("place").alias("y"), F.col("n").alias("yn"), F.col("at").alias("yat"))
-    need = F.ceil((F.col("xn") + F.col("yn")) * percent / (100 + percent))
+    sizes = sets.select("place", F.size("tokens").alias("n"))
+    open_ = entries.join(settled.select(F.col("x").alias("place")), "place", "left_anti").join(sizes, "place")
+    earlier = entries.join(sizes, "place")
     pairs = (
-        open_.join(earlier, "token").where(F.col("y") < F.col("x"))
-        .where((100 * F.least("xn", "yn") >= percent * F.greatest("xn", "yn")) & (F.least(F.col("xn") - F.col("xat"), F.col("yn") - F.col("yat")) >= need))
+        open_.select("token", F.col("place").alias("x"), (F.col("n") - F.col("at") + 1).alias("xleft"), F.col("n").alias("xn"))
+        .join(earlier.select("token", F.col("place").alias("y"), (F.col("n") - F.col("at") + 1).alias("yleft"), F.col("n").alias("yn")), "token")
+        .where((F.col("y") < F.col("x")) & (100 * F.least("xn", "yn") >= percent * F.greatest("xn", "yn")))
+        .where((100 + percent) * F.least("xleft", "yleft") >= percent * (F.col("xn") + F.col("yn")))
         .select("x", "y").distinct()
     )
     id_type = docs.schema[id_col].dataType
     place = lambda c: F.floor(F.col(c) / LINES)
-    return settled.unionAll(verified(pairs)).select(
+    return copies.unionAll(settled).unionAll(verified(pairs)).select(
         place("x").cast(id_type).alias(id_col), (F.col("x") - place("x") * LINES).cast("int").alias("line_no"),
         place("y").cast(id_type).alias(f"match_{id_col}"), (F.col("y") - place("y") * LINES).cast("int").alias("match_line_no"),
     )
