@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm import decontamination, line_duplicates, mixing, near_duplicates, quality
+from cuadre.llm import decontamination, line_duplicates, mixing, near_duplicates, quality, toxicity
 from cuadre.sources.tables import read_table
 
 
@@ -38,3 +38,12 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
 def source_mix(spark: SparkSession, root: str) -> DataFrame:
     """Words that a mix of all sources by weight takes from each document."""
     return mixing.mix(read_table(spark, root, "documents"))
+
+
+def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Toxicity of every document. A third of the ids is held out from training to measure the model."""
+    docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    model = toxicity.train(docs, labels.where(~held_out))
+    return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score")).withColumn(
+        "predicted", (F.col("score") >= 0.7).cast("int"))
