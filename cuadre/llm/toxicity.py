@@ -110,10 +110,10 @@ def fit(toxic: list[str], ordinary: list[str]) -> Model:
     return model
 
 
-def logistic(x: np.ndarray, y: np.ndarray, ridge: float = 0.05, steps: int = 30) -> np.ndarray:
+def logistic(x: np.ndarray, y: np.ndarray, ridge: float | list[float] = 0.05, steps: int = 30) -> np.ndarray:
     """Logistic regression by Newton's method; the last column is the constant and is not shrunk."""
     w = np.zeros(x.shape[1])
-    keep = np.diag([ridge] * (x.shape[1] - 1) + [1e-6])
+    keep = np.diag(np.append(np.broadcast_to(ridge, x.shape[1] - 1), 1e-6))
     for _ in range(steps):
         p = 1 / (1 + np.exp(-np.clip(x @ w, -30, 30)))
         w += np.linalg.solve(x.T @ (x * (p * (1 - p))[:, None]) + keep + 1e-9 * np.eye(len(w)), x.T @ (y - p) - keep @ w)
