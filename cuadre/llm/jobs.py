@@ -6,10 +6,10 @@ Each function takes the session and the folder that holds ``documents``, ``pages
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm import decontamination, line_duplicates, mixing, near_duplicates, quality, toxicity
+from cuadre.llm import decontamination, language_model, line_duplicates, mixing, near_duplicates, pages, personal_data, quality, toxicity
 from cuadre.sources.tables import read_table
 
 
@@ -47,3 +47,31 @@ def toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity.score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of every page."""
+    table = read_table(spark, root, "pages")
+    texts = table.select("page_id", "url", pages.main_text(F.col("html"), pages.train(table)).alias("text"))
+    return texts.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
+    """Personal data in every document: counts by kind, and all spans as text."""
+    found = personal_data.find(read_table(spark, root, "documents"))
+
+    def spans(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"], s["end"]))
+
+    def written(kinds: tuple[str, ...]) -> Column:
+        return F.array_join(F.concat(*map(spans, kinds)), ",")
+
+    base = personal_data.KINDS[:-1]
+    return found.select(
+        "doc_id", *[F.size(k).cast("long").alias(f"n_{k}") for k in base],
+        F.sha2(written(base), 256).alias("base_sha256"), written(personal_data.KINDS).alias("spans"))
+
+
+def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Mean log-probability of the words of every document, under a model of the same corpus."""
+    return language_model.score(read_table(spark, root, "documents"))
