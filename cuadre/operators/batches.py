@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-from cuadre.operators.lookups import bounded_broadcast
+from cuadre.sources.tables import is_absent
 
 FILE_KEYS = ("cutoff_date", "entity_type", "entity_code", "submission_id")
 SLICE_KEYS = ("format_code", "cutoff_date", "entity_type", "entity_code")
@@ -104,7 +104,7 @@ def assign_batch_ids(files: DataFrame, registry: DataFrame) -> DataFrame:
     id is the only scalar brought to the driver.
     """
     known = registered_batches(registry)
-    joined = files.join(bounded_broadcast(known), list(FILE_KEYS), "left")
+    joined = files.join(known, list(FILE_KEYS), "left")
     old = joined.where(F.col("batch_id").isNotNull()).withColumn("is_new", F.lit(False))
     new = joined.where(F.col("batch_id").isNull()).drop("batch_id")
     top = registry.agg(F.max("batch_id")).first()[0] or 0
@@ -137,7 +137,9 @@ class BatchRegistry:
     def _appended(self) -> DataFrame | None:
         try:
             return self.spark.read.schema(REGISTRY_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_absent(e):
+                raise
             return None
 
     def read(self) -> DataFrame:
@@ -194,7 +196,9 @@ class StatusLog:
     def read(self) -> DataFrame:
         try:
             return self.spark.read.schema(STATUS_SCHEMA).parquet(self.path)
-        except AnalysisException:
+        except AnalysisException as e:
+            if not is_absent(e):
+                raise
             return self.spark.createDataFrame([], STATUS_SCHEMA)
 
 

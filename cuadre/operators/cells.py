@@ -2,7 +2,7 @@
 
 A wide report row carries its identifying columns and up to twelve captured
 columns ``col1`` … ``col12`` holding text.  Unpivoting turns every non-NULL
-captured value into one cell; Spark plans it as an ``Expand`` with no
+captured value into one cell; Spark plans it as a ``Generate`` with no
 shuffle.  Each cell then gets its value routed to the slot its declared type
 names: an amount, an integer, a packed date or a text.
 """

@@ -23,19 +23,6 @@ from pyspark.sql import functions as F
 from cuadre.functions.compare import all_of
 from cuadre.sources.tables import read_table
 
-# Largest dimension, in rows, that is broadcast to every task.
-BROADCAST_MAX_ROWS = 2_000_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
-
-    The check reads at most ``max_rows + 1`` rows of the (small) input.
-    """
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def valid_on(date: Column, valid_from: Column, valid_to: Column) -> Column:
     """Inclusive validity; a NULL bound gives NULL, which never matches."""
     return (valid_from <= date) & (date <= valid_to)
@@ -119,7 +106,7 @@ class Dimensions:
             types=cell_types.select(F.col("type_id").alias("ct_type_id"), "type_name"),
         )
         if broadcast:
-            dims = cls(*[bounded_broadcast(d) for d in dims.__dict__.values()])
+            dims = cls(*[d for d in dims.__dict__.values()])
         return dims
 
     @classmethod

@@ -66,11 +66,21 @@ def doubles_to_decimal(df: DataFrame, precision: int = 29, scale: int = 2) -> Da
     )
 
 
+# Text that is a date, optionally followed by a time.
+DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
+
+
 def normalize_cutoff(df: DataFrame, column: str | None = None) -> DataFrame:
-    """Cast the cut-off column (default: the first) to date and name it ``cutoff_date``."""
+    """Cast the cut-off column (default: the first) to date and name it ``cutoff_date``.
+
+    Text that is not a whole date gives null; a plain cast would read ``202401`` as a year.
+    """
     column = column or df.columns[0]
     rest = [F.col(c) for c in df.columns if c != column]
-    return df.select(F.col(column).try_cast("date").alias("cutoff_date"), *rest)
+    date = F.col(column).try_cast("date")
+    if isinstance(df.schema[column].dataType, T.StringType):
+        date = F.when(F.col(column).rlike(DATE_TEXT_PATTERN), date)
+    return df.select(date.alias("cutoff_date"), *rest)
 
 
 def find_date_column(df: DataFrame, date_names=DATE_NAMES) -> str:

@@ -16,6 +16,7 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -28,7 +29,6 @@ from cuadre.operators.reconcile import (
     reconcile,
     split_roles,
 )
-from cuadre.operators.lookups import BROADCAST_MAX_ROWS
 from cuadre.operators.report import backfill_extra, render_report, stamp
 from cuadre.sinks.partitions import replace_partitions
 from cuadre.sources.templates import run_template
@@ -188,15 +188,16 @@ def read_results(spark: SparkSession, path: str, schema=None) -> DataFrame:
 def written_rows(spark: SparkSession, path: str, partitions: list[tuple], schema=None) -> DataFrame:
     """The stored rows of exactly the given (validation date, cut-off date, check id) partitions.
 
-    The partition list is small and broadcast, so Spark prunes the scan to
-    those partitions (dynamic partition pruning) instead of reading the table.
+    The few validation dates and check ids are plain filters, so the scan lists
+    and reads only their folders.
     """
     stored = read_results(spark, path, schema)
     wanted = spark.createDataFrame(
         [tuple(p) for p in partitions], "validation_date date, cutoff_date date, check_id bigint"
     )
-    if len(partitions) <= BROADCAST_MAX_ROWS:
-        wanted = F.broadcast(wanted)
+    stored = stored.where(
+        F.col("validation_date").isin(sorted({p[0] for p in partitions})) & F.col("check_id").isin(sorted({p[2] for p in partitions}))
+    )
     return stored.join(wanted, list(RESULT_PARTITIONS), "left_semi").select(*stored.columns)
 
 
@@ -240,7 +241,7 @@ def run_all_checks(
     """
     definitions = check_definitions(catalog).collect()
     failures: dict[int, str] = {}
-    results = []
+    results, undated = [], []
     for row in sorted(definitions, key=lambda r: r["check_id"]):
         cid = int(row["check_id"])
         try:
@@ -251,11 +252,18 @@ def run_all_checks(
             definition = CheckDefinition(
                 cid, row["target_sql"], row["formats"], row["report"], list(row["measures"])
             )
-            rec = reconcile_check(spark, definition, sources(cid), cutoff_date, operator, tolerance)
-            results.append(check_result(rec, validation_date, cid))
+            source = sources(cid)
+            rec = reconcile_check(spark, definition, source, cutoff_date, operator, tolerance)
+            results.append((cid, check_result(rec, validation_date, cid)))
+            undated.append(source.where(F.col(find_date_column(source)).isNull()).select(F.lit(cid).alias("check_id")))
         except Exception as e:  # a broken check must not stop the others
             failures[cid] = f"{type(e).__name__}: {e}"
             log.warning("check %s cannot run: %s", cid, e)
+    # An unreadable date fails its own check only: such checks are left out before the one write.
+    for (cid,) in reduce(DataFrame.unionAll, undated).distinct().collect() if undated else []:
+        failures[cid] = f"check {cid} has an extract row without a readable cut-off date"
+        log.warning(failures[cid])
+    results = [r for cid, r in results if cid not in failures]
     counts = None
     if results:
         combined = results[0]
@@ -283,7 +291,3 @@ def run_all_checks(
             *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "match", "missing", "extra", "mismatch")],
         )
     return out, failures
-
-
-def target_date_column(target: DataFrame) -> str:
-    return find_date_column(target)

@@ -37,9 +37,10 @@ from cuadre.operators.batches import (
     submission_ids,
 )
 from cuadre.operators.cells import keep_cell, route_typed_values, unpivot_cells
-from cuadre.operators.lookups import Dimensions, bounded_broadcast, resolve_cells
+from cuadre.operators.lookups import Dimensions, resolve_cells
 from cuadre.operators.parallel import spread
 from cuadre.sinks.partitions import clear_partitions, replace_partitions
+from cuadre.sources.tables import is_absent
 
 log = logging.getLogger(__name__)
 
@@ -109,10 +110,10 @@ def slice_batches(rows: DataFrame, file_batches: DataFrame) -> DataFrame:
 def build_facts(rows: DataFrame, dims: Dimensions, batches: DataFrame) -> DataFrame:
     """Cell facts of the wide rows, with the batch id of each slice.
 
-    ``batches`` holds one batch id per slice and is broadcast after a size check.
+    ``batches`` holds one batch id per slice.
     """
     cells = typed_cells(rows, dims)
-    joined = cells.join(bounded_broadcast(batches), list(SLICE_KEYS), "left")
+    joined = cells.join(batches, list(SLICE_KEYS), "left")
     return joined.select(
         *[F.col(c).cast("bigint").alias(c) for c in ("format_id", "entity_id", "column_id", "unit_id", "line_id")],
         "cutoff_date",
@@ -133,7 +134,9 @@ def read_facts(spark: SparkSession, path: str) -> DataFrame:
     """The fact table at ``path`` in its column order; empty when nothing was stored yet."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_absent(e):
+            raise
         return spark.createDataFrame([], FACT_SCHEMA)
     return df.select(*[F.col(c).cast(FACT_TYPES[c]).alias(c) for c in FACT_COLUMNS])
 
@@ -147,15 +150,21 @@ def write_facts(facts: DataFrame, path: str, partition_by=None) -> set[tuple]:
     obs = Observation("facts")
     observed = facts.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in partition_by])).alias("parts"))
     replace_partitions(observed, path, partition_by)
-    return {tuple(p) for p in observed_metrics(obs).get("parts") or []}
+    return {tuple(p) for p in observed_metrics(obs, facts).get("parts") or []}
 
 
-def observed_metrics(obs: Observation) -> dict:
-    """Metrics of an observation; empty when the observed plan saw no partition at all."""
+def observed_metrics(obs: Observation, observed: DataFrame) -> dict:
+    """Metrics of an observation. Only a table without rows may lack them.
+
+    Any other error is raised: taken for "nothing was written", it would let the
+    caller empty the partitions that the write has just filled.
+    """
     try:
         return dict(obs.get)
     except Exception:
-        return {}
+        if observed.isEmpty():
+            return {}
+        raise
 
 
 def _partition_value(key: str, text: str):
@@ -168,7 +177,9 @@ def stored_partitions(spark: SparkSession, path: str, partition_by) -> set[tuple
     """Partitions that have files in the fact table, from its file listing (no data is read)."""
     try:
         files = spark.read.parquet(path).inputFiles()
-    except AnalysisException:
+    except AnalysisException as e:
+        if not is_absent(e):
+            raise
         return set()
     found = set()
     for f in files:
@@ -214,8 +225,8 @@ def replace_slices(
         if staging is None:
             raise ValueError("replacing slices inside shared partitions needs a staging folder")
         current = read_facts(spark, path)
-        keep = current.join(bounded_broadcast(requested.select(*partition_by).distinct()), partition_by, "left_semi")
-        keep = keep.join(bounded_broadcast(requested), list(SLICE_KEYS), "left_anti").select(*FACT_COLUMNS)
+        keep = current.join(requested.select(*partition_by).distinct(), partition_by, "left_semi")
+        keep = keep.join(requested, list(SLICE_KEYS), "left_anti").select(*FACT_COLUMNS)
         source.unionByName(keep).write.mode("overwrite").parquet(staging)
         source = spark.read.parquet(staging).select(*FACT_COLUMNS)
     written = write_facts(source, path, partition_by)

@@ -30,7 +30,6 @@ from cuadre.operators.cells import (
 )
 from cuadre.operators.lookups import (
     Dimensions,
-    bounded_broadcast,
     lookup,
     resolve_format,
     valid_on,
@@ -276,8 +275,9 @@ def invalid_cell_values(spark: SparkSession, root: str) -> DataFrame:
     numeric_type = t.isin(AMOUNT, INTEGER, PERCENT)
     reason = (
         F.when(numeric_type & ~is_number(v), F.lit("not_number"))
+        .when((t == INTEGER) & (F.abs(n) >= 2**53), F.lit("overflow"))
         .when((t == INTEGER) & (n != whole), F.lit("fraction"))
-        .when((t == INTEGER) & ((whole < INT_MIN) | (whole > INT_MAX)), F.lit("overflow"))
+        .when((t == INTEGER) & ((n < INT_MIN) | (n > INT_MAX)), F.lit("overflow"))
         .when((t == DATE) & ~F.coalesce(whole == 0, F.lit(False)) & decode_packed_date(v).isNull(), F.lit("bad_date"))
         .when((t == TEXT) & (F.length(v) > TEXT_SLOT_LENGTH), F.lit("too_long"))
     )
@@ -306,7 +306,7 @@ def dropped_cells_by_format(spark: SparkSession, root: str) -> DataFrame:
         (F.col("format_code") == F.col("v_code")) & valid_on(F.col("cutoff_date"), F.col("valid_from"), F.col("valid_to")),
         "left_semi",
     )
-    dropped = rows.join(bounded_broadcast(valid), ["format_code", "cutoff_date"], "left_anti")
+    dropped = rows.join(valid, ["format_code", "cutoff_date"], "left_anti")
     counted = dropped.select("format_code", "cutoff_date", _cell_count(rows).alias("n")).where(F.col("n") > 0)
     return counted.groupBy("format_code", "cutoff_date").agg(
         F.sum("n").cast("bigint").alias("cells"), F.count(F.lit(1)).alias("rows")
@@ -409,7 +409,7 @@ def load_control_totals(spark: SparkSession, root: str) -> DataFrame:
     f = F.coalesce(F.col("facts"), F.lit(0)).cast("bigint")
     w, a = F.col("wide_amount"), F.col("fact_amount")
     amounts_ok = (w.isNull() & a.isNull()) | (
-        F.abs(w - a) <= F.lit(1e-6) * F.greatest(F.abs(w), F.abs(a), F.lit(1.0))
+        F.abs(w - a) <= F.lit(1e-6) * F.greatest(F.abs(w), F.abs(a))
     )
     return out.select(
         *SLICE_KEYS, e.alias("expected_cells"), f.alias("facts"), w.alias("wide_amount"), a.alias("fact_amount"),
@@ -471,7 +471,7 @@ def latest_submission_rows(spark: SparkSession, root: str) -> DataFrame:
     latest = arrivals.groupBy(*SLICE_KEYS).agg(
         F.max_by("submission_id", F.struct("arrival", "submission_id")).alias("submission_id")
     )
-    kept = rows.join(bounded_broadcast(latest), [*SLICE_KEYS, "submission_id"], "left_semi")
+    kept = rows.join(latest, [*SLICE_KEYS, "submission_id"], "left_semi")
     # Rows equal in submission id and row number are copies, so this keeps one of each.
     return kept.dropDuplicates(["submission_id", "seq"]).select(*rows.columns)
 
@@ -509,10 +509,8 @@ def late_rows(spark: SparkSession, root: str, days: int = LATE_AFTER_DAYS) -> Da
     rows = _rows(spark, root)
     due = F.date_add("cutoff_date", days).cast("timestamp_ntz")
     late = F.col("received_at") > due
-    delay = F.floor(
-        (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(F.col("cutoff_date").cast("timestamp")))
-        / F.lit(86_400_000_000)
-    )
+    # Both are wall-clock values without a zone, and the cut-off is a midnight: whole days are days between dates.
+    delay = F.datediff(F.col("received_at").cast("timestamp_ntz").cast("date"), "cutoff_date")
     return (
         rows.groupBy(*SLICE_KEYS)
         .agg(

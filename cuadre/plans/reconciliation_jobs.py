@@ -21,6 +21,7 @@ from cuadre.functions.compare import DEFAULT_TOLERANCE, all_of, any_of
 from cuadre.functions.numbers import NUMBER_PATTERN
 from cuadre.operators.pairing import pair_leftovers
 from cuadre.operators.reconcile import (
+    DATE_TEXT_PATTERN,
     TARGET_SUFFIX,
     Reconciliation,
     align_columns,
@@ -460,8 +461,14 @@ def sample_reconcile(
     tgt_keys = [t for s, t in roles.pairs if s in src_keys]
     s = sampled(source, roles.source_date, src_keys)
     t = sampled(target, roles.target_date, tgt_keys)
-    rec = reconcile(s, t, definition.measures)
-    return rec.frame.groupBy("status").agg((F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("estimated_rows"))
+    estimates = reconcile(s, t, definition.measures).frame.groupBy("status").agg(
+        (F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("estimated_rows"))
+    # A status too rare for the sample is still listed, with 0: one row of it is looked for in all rows.
+    everything = reconcile(source, target, definition.measures).frame
+    for status in ("match", "missing", "extra", "mismatch"):
+        one = everything.where(F.col("status") == status).limit(1).select("status", F.lit(0.0).alias("estimated_rows"))
+        estimates = estimates.unionByName(one)
+    return estimates.groupBy("status").agg(F.max("estimated_rows").alias("estimated_rows"))
 
 
 # Tolerances compared by the sweep, in cents of the measure unit.
@@ -555,10 +562,6 @@ def extract_profile(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-# A tie_fecha that is a date, optionally followed by a time.
-DATE_TEXT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?)?$"
-
-
 def validate_extract(spark: SparkSession, root: str) -> DataFrame:
     """Extract rows that cannot be reconciled cleanly, one row per problem.
 
@@ -567,7 +570,8 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
     """
     legacy = read_table(spark, root, "legacy_balances")
     fields = ["check_id", *BALANCES_EXTRACT_COLUMNS]
-    grouped = legacy.groupBy(*fields).agg(F.count(F.lit(1)).alias("copies"))
+    # A row delivered by two origins is no repeat, so repeats are counted within each origin.
+    grouped = legacy.groupBy("origin", *fields).agg(F.count(F.lit(1)).alias("copies"))
 
     def blank(c):
         return F.col(c).isNull() | (F.trim(F.col(c)) == F.lit(""))
@@ -600,4 +604,4 @@ def validate_extract(spark: SparkSession, root: str) -> DataFrame:
         ),
     )
     exploded = grouped.select(*fields, F.explode(F.filter(problems, lambda x: x.isNotNull())).alias("x"))
-    return exploded.select(*fields, F.col("x.p").alias("problem"), F.col("x.n").cast("bigint").alias("row_count"))
+    return exploded.groupBy(*fields, F.col("x.p").alias("problem")).agg(F.sum("x.n").cast("bigint").alias("row_count"))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 # Tables used by the reconciliation jobs.
@@ -31,6 +32,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
+def is_absent(error: AnalysisException) -> bool:
+    """Whether a read failed only because nothing has been stored at its path yet."""
+    return error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
+
+
 def register_views(spark: SparkSession, root: str, names) -> None:
     """Expose tables as temporary views so stored SQL can name them."""
     for name in names:

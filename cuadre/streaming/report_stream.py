@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cuadre.operators.batches import BatchRegistry, StatusLog, files_of
-from cuadre.operators.lookups import Dimensions, bounded_broadcast
+from cuadre.operators.lookups import Dimensions
 from cuadre.plans import load as L
 from cuadre.sinks.partitions import replace_partitions
 
@@ -39,7 +39,7 @@ def land_batch(batch: DataFrame, epoch_id: int, arrived_path: str) -> None:
 def arrived_rows(spark: SparkSession, arrived_path: str, slices: DataFrame) -> DataFrame:
     """All rows that have arrived for the given slices."""
     arrived = spark.read.parquet(arrived_path).drop("epoch")
-    return arrived.join(bounded_broadcast(slices), list(SLICE_KEYS), "left_semi")
+    return arrived.join(slices, list(SLICE_KEYS), "left_semi")
 
 
 def load_batch(
