@@ -4,8 +4,8 @@ A line is the set of its runs of five words (its tokens); a shorter line is one
 A line goes when an earlier one, by document id and line number, has a Jaccard
 similarity of at least ``PERCENT``. This is an exact set-similarity join:
 
-* all lines order their tokens alike, those with a rare first word first, by the
-  frequency of hash buckets of words in the whole corpus;
+* all lines order their tokens alike, those of rare words first, by the frequency of
+  hash buckets of words in the whole corpus;
 * two similar lines then share a token among their first few (prefix filter), at
   positions that leave room for enough more (positional filter), and have similar
   lengths (length filter);
@@ -16,142 +16,111 @@ line is first compared with the earliest line of each of its tokens. This settle
 members of large groups of copies, so they never meet each other in pairs; what is left
 is compared with every earlier line.
 
-Only DataFrame functions are used. Defined results: null texts have no lines; lines
-without a word are never removed; lines of fewer than ``min_words`` words are kept, since
-short phrases recur by chance; rows that repeat an id count as one document whose equal
+Tokens are computed on Arrow batches (``line_tokens``); Spark does all grouping and joining.
+Defined results: null texts have no lines; lines without a word are never removed; lines of
+fewer than ``min_words`` words are kept, since short phrases recur by chance; documents
+without an id keep their lines; rows that repeat an id count as one document whose equal
 line numbers are one line; other columns are not read by ``repeated_lines``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from cuadre.llm.line_tokens import BUCKETS, frequency_classes, line_tokens, word_counts
 from cuadre.llm.membership import maybe_in, without
 from cuadre.llm.tables import stored
 from cuadre.llm.text import free_name, whole
 
 PERCENT = 80
-SHINGLE = 5
 MIN_WORDS = 5
-BUCKETS = 2**16
-SPACES = " \t\n\x0b\x0c\r"
 LINES = 2**31  # a line's place in the corpus is its document id times this, plus its number
 
 
-def _let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, even where the body uses it for each element of an array."""
-    return F.transform(F.array(value), body)[0]
+def document_of(line: str) -> Column:
+    """Document id of a line's place."""
+    return F.floor(F.col(line) / LINES)
 
 
-def _lines(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    lines = docs.select(F.col(id_col).cast("decimal(20,0)").alias("id"), F.posexplode(F.split(whole(F.col(text_col)), "\n")).alias("no", "line"))
-    return lines.select((F.col("id") * F.lit(LINES) + F.col("no")).cast("decimal(31,0)").alias("place"), "line")
+def _rarity(texts: DataFrame) -> np.ndarray:
+    """Frequency class of each bucket of word hashes, counted over all texts."""
 
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BUCKETS, np.int64)
+        for b in batches:
+            total += word_counts(b.column("text"))
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], names=["bucket", "n"])
 
-def _bucket(word: Column) -> Column:
-    return F.xxhash64(word).bitwiseAND(F.lit(BUCKETS - 1)).cast("int")
+    counts = np.zeros(BUCKETS, np.int64)
+    for bucket, n in texts.select("text").mapInArrow(count, "bucket bigint, n bigint").groupBy("bucket").agg(F.sum("n")).collect():
+        counts[bucket] = n  # at most BUCKETS rows
+    return frequency_classes(counts)
 
 
-def _split(line: Column) -> Column:
-    return F.split(F.btrim(line, F.lit(SPACES)), r"[\x20\x09-\x0D]+")
+def _lines(texts: DataFrame, classes: np.ndarray, min_words: int, percent: int | None = None) -> DataFrame:
+    """One row per line: place, hashes k1 and k2 of its characters, number n of distinct tokens, and tokens in order."""
 
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for b in batches:
+            for text, lines in line_tokens(b.column("text"), classes, min_words, percent):
+                yield pa.RecordBatch.from_arrays([b.column("id").take(pa.array(text)), *lines.columns], names=["id", *lines.schema.names])
 
-def _rarity(words: DataFrame) -> Column:
-    """Array with a class from 0 (rare) to 127 for each bucket of word hashes, by its share of all words."""
-    counts = dict(words.groupBy(_bucket(F.col("word")).alias("b")).count().collect())  # at most BUCKETS rows
-    mean = max(sum(counts.values()) / BUCKETS, 1)
-    classes = ",".join(str(min(127, int(8 * counts.get(b, 0) / mean))) for b in range(BUCKETS))
-    return F.split(F.lit(classes), ",").cast("array<bigint>")
-
-
-def _words(line: Column, rarity: Column) -> Column:
-    """The line's words as hashes whose upper bits are the word's rarity class: plain order puts rare words first."""
-    return F.transform(_split(line), lambda w: F.shiftleft(F.get(rarity, _bucket(w)), 56).bitwiseOR(F.shiftrightunsigned(F.xxhash64(w), 8)))
-
-
-def _token(words: Column, word: Column, i: Column) -> Column:
-    """Hash of the run of words that starts at ``i``."""
-    return F.xxhash64(word, *[F.get(words, i + k) for k in range(1, SHINGLE)])
-
-
-def _n_runs(words: Column) -> Column:
-    return F.greatest(F.size(words) - (SHINGLE - 1), F.lit(1))
-
-
-def _tokens(words: Column) -> Column:
-    """All distinct tokens of a line."""
-    return F.array_distinct(F.slice(F.transform(words, lambda w, i: _token(words, w, i)), F.lit(1), _n_runs(words)))
-
-
-def _first_tokens(words: Column, percent: int) -> Column:
-    """The line's first tokens by the rarity of their first word, enough of them for the prefix filter.
-
-    The filter needs the first n - ceil(n * percent / 100) + 1 distinct tokens. Tokens with that many
-    distinct first words hold at least these, and only they are built. ``at`` counts the distinct first
-    words up to the token's own, so at least ``at`` - 1 distinct tokens come before it.
-    """
-    n = _n_runs(words)
-    starts = F.sort_array(F.array_distinct(F.slice(words, F.lit(1), n)))
-    enough = F.least(n - F.ceil(n * percent / 100) + 1, F.size(starts)).cast("int")
-    return _let(starts, lambda s: _let(F.element_at(s, enough), lambda last: F.array_compact(F.transform(words, lambda w, i: F.when(
-        (w <= last) & (i < n), F.struct(_token(words, w, i).alias("token"), F.array_position(s, w).alias("at")))))))
+    kind = T.StructType([texts.schema["id"], *T.StructType.fromDDL("no int, k1 bigint, k2 bigint, n int, tokens array<bigint>")])
+    place = (F.col("id").cast("decimal(20,0)") * F.lit(LINES) + F.col("no")).cast("decimal(31,0)")
+    return texts.mapInArrow(describe, kind).select(place.alias("place"), "k1", "k2", "n", "tokens")
 
 
 def _exact_copies(lines: DataFrame) -> DataFrame:
     """Lines (x) that equal an earlier line, with the first such line (y)."""
-    keyed = stored(lines.select("place", F.xxhash64("line").alias("k1"), F.xxhash64(F.lit(1), "line").alias("k2")), "line-keys")
-    first = keyed.groupBy("k1", "k2").agg(F.min("place").alias("y"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-    return stored(keyed.join(first, ["k1", "k2"]).where("place > y").select(F.col("place").alias("x"), "y"), "line-copies")
+    first = lines.groupBy("k1", "k2").agg(F.min("place").alias("y"), F.count(F.lit(1)).alias("c")).where("c > 1").drop("c")
+    return stored(lines.select("place", "k1", "k2").join(first, ["k1", "k2"]).where("place > y").select(F.col("place").alias("x"), "y"), "line-copies")
 
 
 def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT, min_words: int = MIN_WORDS) -> DataFrame:
     """One row per line to remove: its document and number, and those of an earlier line like it."""
-    long_enough = F.btrim(F.col("line"), F.lit(SPACES)).rlike(r"^([^\x20\x09-\x0D]+([\x20\x09-\x0D]+|$)){%d}" % max(min_words, 1))
-    lines = _lines(docs, id_col, text_col).where(long_enough)
-    copies = _exact_copies(lines)
-    lines = without(lines, "place", copies.select("x").distinct())
-    rarity = _rarity(docs.select(F.explode(_split(whole(F.col(text_col)))).alias("word")))
-
-    prefix = _let(_words(F.col("line"), rarity), lambda w: _first_tokens(w, percent))
-    prefixes = stored(lines.select("place", prefix.alias("first")), "line-prefixes")
-    shared = stored(prefixes.select(F.explode("first.token").alias("token")).groupBy("token").count().where("count > 1").select("token"), "line-tokens")
-    entries = stored(maybe_in(prefixes.select("place", F.inline("first")), F.col("token"), shared, "token").join(shared, "token", "left_semi"), "line-entries")
-    sets = stored(
-        maybe_in(lines, F.col("place"), entries.select("place"), "place")
-        .select("place", _let(_words(F.col("line"), rarity), _tokens).alias("tokens")),
-        "line-sets",
-    )
+    id_type = docs.schema[id_col].dataType
+    texts = docs.select(F.col(id_col).alias("id"), whole(F.col(text_col)).alias("text")).where("id is not null")
+    classes = _rarity(texts)
+    every = stored(_lines(texts, classes, min_words, percent), "line-prefixes")
+    copies = _exact_copies(every)
+    prefixes = without(every.select("place", "n", "tokens"), "place", copies.select("x").distinct())
+    shared = stored(prefixes.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 1").select("token"), "line-tokens")
+    prefixes = prefixes.select("place", "n", F.posexplode("tokens").alias("at", "token"))
+    entries = stored(maybe_in(prefixes, F.col("token"), shared, "token").join(shared, "token", "left_semi")
+                     .select("token", "place", "n", (F.col("n") - F.col("at")).alias("left")), "line-entries")
+    candidates = entries.select("place", document_of("place").cast(id_type).alias("id"))
+    sets = stored(maybe_in(_lines(maybe_in(texts, F.col("id"), candidates, "id"), classes, min_words), F.col("place"), candidates, "place")
+                  .select("place", "tokens"), "line-sets")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Of pairs (x, y) those similar enough, reduced to one y for each x."""
-        both = F.size(F.array_intersect("xs", "ys"))
         return (
             pairs.join(sets.select(F.col("place").alias("x"), F.col("tokens").alias("xs")), "x")
             .join(sets.select(F.col("place").alias("y"), F.col("tokens").alias("ys")), "y")
-            .where(_let(both, lambda b: 100 * b >= percent * (F.size("xs") + F.size("ys") - b)))
+            .where((100 + percent) * F.size(F.array_intersect("xs", "ys")) >= percent * (F.size("xs") + F.size("ys")))
             .groupBy("x").agg(F.min("y").alias("y"))
         )
 
     earliest = entries.groupBy("token").agg(F.min("place").alias("y"))
     settled = stored(verified(entries.select("token", F.col("place").alias("x")).join(earliest, "token").where("y < x").select("x", "y").distinct()), "line-matches")
-    sizes = sets.select("place", F.size("tokens").alias("n"))
-    open_ = entries.join(settled.select(F.col("x").alias("place")), "place", "left_anti").join(sizes, "place")
-    earlier = entries.join(sizes, "place")
+    open_ = entries.join(settled.select(F.col("x").alias("place")), "place", "left_anti")
     pairs = (
-        open_.select("token", F.col("place").alias("x"), (F.col("n") - F.col("at") + 1).alias("xleft"), F.col("n").alias("xn"))
-        .join(earlier.select("token", F.col("place").alias("y"), (F.col("n") - F.col("at") + 1).alias("yleft"), F.col("n").alias("yn")), "token")
+        open_.select("token", F.col("place").alias("x"), F.col("left").alias("xleft"), F.col("n").alias("xn"))
+        .join(entries.select("token", F.col("place").alias("y"), F.col("left").alias("yleft"), F.col("n").alias("yn")), "token")
         .where((F.col("y") < F.col("x")) & (100 * F.least("xn", "yn") >= percent * F.greatest("xn", "yn")))
         .where((100 + percent) * F.least("xleft", "yleft") >= percent * (F.col("xn") + F.col("yn")))
         .select("x", "y").distinct()
     )
-    id_type = docs.schema[id_col].dataType
-    place = lambda c: F.floor(F.col(c) / LINES)
     return copies.unionAll(settled).unionAll(verified(pairs)).select(
-        place("x").cast(id_type).alias(id_col), (F.col("x") - place("x") * LINES).cast("int").alias("line_no"),
-        place("y").cast(id_type).alias(f"match_{id_col}"), (F.col("y") - place("y") * LINES).cast("int").alias("match_line_no"),
+        document_of("x").cast(id_type).alias(id_col), (F.col("x") - document_of("x") * LINES).cast("int").alias("line_no"),
+        document_of("y").cast(id_type).alias(f"match_{id_col}"), (F.col("y") - document_of("y") * LINES).cast("int").alias("match_line_no"),
     )
 
 
