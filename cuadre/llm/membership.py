@@ -1,7 +1,7 @@
 """Drop most rows that have no partner before a join moves them.
 
-A set of keys of any size is noted in a bitmap of fixed size (2**26 bits, 8 MB), which
-is small enough to be sent to every task. A row whose bit is not set has no partner; a
+A set of keys of any size is noted in a bitmap of fixed size (2**26 bits, at most a million
+numbers of 64 bits), which is small enough to be sent to every task. A row whose bit is not set has no partner; a
 row whose bit is set may have one, so the exact join still follows where it matters.
 With very many keys the bitmap fills up and lets more rows through, never fewer.
 """
@@ -26,14 +26,22 @@ def maybe_in(df: DataFrame, key: Column, keys: DataFrame, keys_col: str, inside:
     With ``inside=False`` the other rows, which are surely not among ``keys``.
     ``key`` and ``keys_col`` must have the same type.
     """
-    page, bits, at = (free_name(df, x) for x in ("page", "bits", "at"))
+    word, bits, at = (free_name(df, x) for x in ("word", "bits", "at"))
     there = _position(F.col(keys_col))
-    bitmap = keys.groupBy(F.bitmap_bucket_number(there).alias(page)).agg(F.bitmap_construct_agg(F.bitmap_bit_position(there)).alias(bits))
-    byte = F.conv(F.hex(F.substr(F.col(bits), (F.col(at) / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    bitmap = keys.groupBy(F.bitmap_bucket_number(there).alias("page")).agg(F.bitmap_construct_agg(F.bitmap_bit_position(there)).alias("page_bits"))
+    # Pages of 4096 bytes as numbers of 8 bytes: one lookup and one bit test for each row.
+    eight = F.conv(F.hex(F.substr("page_bits", F.col("i") * 8 + 1, F.lit(8))), 16, -10).cast("long")
+    words = (
+        bitmap.select("page", "page_bits", F.explode(F.sequence(F.lit(0), F.lit(511))).alias("i"))
+        .select((F.col("page") * 512 + F.col("i")).alias(word), eight.alias(bits)).where(F.col(bits) != 0)
+    )
+    position = F.bitmap_bit_position(_position(key))
     return (
-        df.withColumn(page, F.bitmap_bucket_number(_position(key))).withColumn(at, F.bitmap_bit_position(_position(key)))
-        .join(F.broadcast(bitmap), page, "left")
-        .where(F.coalesce(F.getbit(byte, (F.col(at) % 8).cast("int")), F.lit(0)) == int(inside))
+        df.withColumn(word, F.bitmap_bucket_number(_position(key)) * 512 + F.shiftright(position, 6))
+        # The first byte holds the highest bits of its number.
+        .withColumn(at, position.bitwiseAND(F.lit(63)).bitwiseXOR(F.lit(56)).cast("int"))
+        .join(F.broadcast(words), word, "left")
+        .where(F.coalesce(F.getbit(bits, at), F.lit(0)) == int(inside))
         .select(*[F.col(f"`{c}`") for c in df.columns])
     )
 
