@@ -108,17 +108,20 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
             .groupBy("x").agg(F.min("y").alias("y"))
         )
 
-    earliest = entries.groupBy("token").agg(F.min("place").alias("y"))
-    settled = stored(verified(entries.select("token", F.col("place").alias("x")).join(earliest, "token").where("y < x").select("x", "y").distinct()), "line-matches")
+    def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
+        """Pairs (x, y) of lines that share a token and pass the length and positional filters."""
+        return (
+            later.select("token", F.col("place").alias("x"), F.col("left").alias("xleft"), F.col("n").alias("xn"))
+            .join(earlier.select("token", F.col("place").alias("y"), F.col("left").alias("yleft"), F.col("n").alias("yn")), "token")
+            .where((F.col("y") < F.col("x")) & (100 * F.least("xn", "yn") >= percent * F.greatest("xn", "yn")))
+            .where((100 + percent) * F.least("xleft", "yleft") >= percent * (F.col("xn") + F.col("yn")))
+            .select("x", "y").distinct()
+        )
+
+    earliest = entries.groupBy("token").agg(F.min(F.struct("place", "n", "left")).alias("e")).select("token", "e.*")
+    settled = stored(verified(pairs(entries, earliest)), "line-matches")
     open_ = entries.join(settled.select(F.col("x").alias("place")), "place", "left_anti")
-    pairs = (
-        open_.select("token", F.col("place").alias("x"), F.col("left").alias("xleft"), F.col("n").alias("xn"))
-        .join(entries.select("token", F.col("place").alias("y"), F.col("left").alias("yleft"), F.col("n").alias("yn")), "token")
-        .where((F.col("y") < F.col("x")) & (100 * F.least("xn", "yn") >= percent * F.greatest("xn", "yn")))
-        .where((100 + percent) * F.least("xleft", "yleft") >= percent * (F.col("xn") + F.col("yn")))
-        .select("x", "y").distinct()
-    )
-    return copies.unionAll(settled).unionAll(verified(pairs)).select(
+    return copies.unionAll(settled).unionAll(verified(pairs(open_, entries))).select(
         document_of("x").cast(id_type).alias(id_col), (F.col("x") - document_of("x") * LINES).cast("int").alias("line_no"),
         document_of("y").cast(id_type).alias(f"match_{id_col}"), (F.col("y") - document_of("y") * LINES).cast("int").alias("match_line_no"),
     )
