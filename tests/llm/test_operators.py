@@ -54,6 +54,23 @@ def test_near_duplicates(docs, empty):
     assert near_duplicates.groups(empty).count() == 0
 
 
+@pytest.mark.parametrize("central", [True, False])
+def test_edited_copies_join_their_original(spark, monkeypatch, central):
+    # Each copy is like the original (0.87), but the copies are less like each other (0.76).
+    rng, original = random.Random(5), words(6, 200)
+    texts = [" ".join(original)]
+    for i in range(1, 400):
+        copy = list(original)
+        for k in rng.sample(range(200), 14):
+            copy[k] = f"new{i}x{k}"
+        texts.append(" ".join(copy))
+    if not central:  # the blocks alone find the same, also where a group takes several
+        monkeypatch.setattr(near_duplicates, "BLOCK", 150)
+        monkeypatch.setattr(near_duplicates, "central_pairs", lambda members, *_: members.select(F.col("id").alias("a"), F.col("id").alias("b")).where("false"))
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r["component_id"] for r in near_duplicates.groups(df, width=1, percent=85).collect()} == {0}
+
+
 def test_repeated_lines_match_brute_force(docs, empty):
     lines = [(r["doc_id"], n, x.split()) for r in docs.distinct().orderBy("doc_id").collect() for n, x in enumerate((r["text"] or "").split("\n"))]
     sets = [(d, n, {tuple(w[i : i + 5]) for i in range(len(w) - 4)}) for d, n, w in lines if len(w) >= 5]
