@@ -7,8 +7,9 @@ resolvable quotes come from. Following the answers up gives each message its con
 and its place in it: the number of answers since the first message.
 
 Only DataFrame functions are used. Defined results: null texts are empty; messages that
-quote nothing known start a conversation; a message never answers a later one; rows that
-repeat an id and thread are one message, of which one row stays; other columns are not read.
+quote nothing known start a conversation; a message never answers a later one; rows that are
+equal in thread, id, role and text are one message, while different messages may share an id;
+a message without a thread or id is a conversation of its own; other columns are not read.
 """
 
 from __future__ import annotations
@@ -33,24 +34,29 @@ def _key(line: Column) -> Column:
 
 
 def answers(messages: DataFrame) -> DataFrame:
-    """For each message (thread, id) that answers another one: that one's id as ``parent``. Reads thread, id, text."""
+    """For each message (thread, id) that answers another one: that one's id as ``parent``.
+
+    Reads thread, id and text. An id is a pair (id, copy); only its first part tells which message is earlier.
+    """
     lines = messages.select("thread", "id", F.explode(F.split("text", "\n")).alias("line"))
     lines = lines.select("thread", "id", quote_level(F.col("line")).alias("level"), _key(F.col("line")).alias("key")).where("key is not null")
     written = lines.where("level = 0").groupBy("thread", "key").agg(F.min("id").alias("parent"))
     best = F.struct(-F.col("level"), F.col("n"), F.col("parent"))
     return (
-        lines.where("level > 0").join(written, ["thread", "key"]).where("parent < id")
+        lines.where("level > 0").join(written, ["thread", "key"]).where("parent.id < id.id")
         .groupBy("thread", "id", "level", "parent").agg(F.count(F.lit(1)).alias("n"))
         .groupBy("thread", "id").agg(F.max_by("parent", best).alias("parent"))
     )
 
 
 def conversations(messages: DataFrame, id_col: str, thread_col: str, role_col: str = "role", text_col: str = "text") -> DataFrame:
-    """One row per message: its thread, id, first message and place in the conversation, role, and text without quotes."""
+    """One row per message: its thread, id, first message and place in the conversation, role, text without quotes, and the conversation's number."""
+    copy = F.xxhash64(F.col(role_col), F.lit(0), whole(F.col(text_col)))  # tells messages with the same id apart
     m = stored(messages.select(
-        F.col(thread_col).alias("thread"), F.col(id_col).alias("id"), F.col(role_col).alias("role"), whole(F.col(text_col)).alias("text"),
-    ).dropDuplicates(["thread", "id"]), "thread-messages")
-    up = m.select("thread", "id").join(answers(m), ["thread", "id"], "left")
+        F.col(thread_col).alias("thread"), F.struct(F.col(id_col).alias("id"), copy.alias("copy")).alias("id"), F.col(role_col).alias("role"), whole(F.col(text_col)).alias("text"),
+    ).dropDuplicates(), "thread-messages")
+    placed = m.where("thread is not null and id.id is not null")
+    up = placed.select("thread", "id").join(answers(placed), ["thread", "id"], "left")
     up = stored(up.select("thread", "id", F.coalesce("parent", "id").alias("top"), F.when(F.col("parent").isNull(), 0).otherwise(1).alias("place")), "thread-answers")
     while True:  # each round doubles how far up a message sees
         above = up.select("thread", F.col("id").alias("top"), F.col("top").alias("next"), F.col("place").alias("more"))
@@ -59,6 +65,8 @@ def conversations(messages: DataFrame, id_col: str, thread_col: str, role_col: s
             break
         up = up.drop("moved")
     own = F.filter(F.split("text", "\n"), lambda line: quote_level(line) == 0)
-    return m.join(up, ["thread", "id"]).select(
-        F.col("thread").alias(thread_col), F.col("id").alias(id_col), F.col("top").alias("first_message"), "place",
-        F.col("role").alias(role_col), F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias(text_col))
+    top = F.coalesce("top", "id")
+    return m.join(up, ["thread", "id"], "left").select(
+        F.col("thread").alias(thread_col), F.col("id.id").alias(id_col), top["id"].alias("first_message"), F.coalesce("place", F.lit(0)).alias("place"),
+        F.col("role").alias(role_col), F.btrim(F.array_join(own, "\n"), F.lit(" \t\r\n")).alias(text_col),
+        F.xxhash64("thread", F.lit(0), top["id"], F.lit(0), top["copy"]).alias("conversation"))

@@ -142,3 +142,14 @@ def test_replies_form_conversations(spark):
     df = spark.createDataFrame(rows, "thread string, id bigint, role string, text string")
     got = {r["id"]: (r["first_message"], r["place"], r["text"]) for r in threads.conversations(df, "id", "thread").collect()}
     assert got == {1: (1, 0, "Hello there\nHow are you"), 2: (1, 1, "Fine"), 3: (1, 2, "Good"), 4: (4, 0, "New topic"), 5: (5, 0, ""), 6: (6, 0, "other thread")}
+
+
+def test_every_different_message_is_kept(spark):
+    rows = [("t", 1, "u", "Hello there"), ("t", 1, "u", "Other text"), ("t", 2, "a", "Fine\n> Other text"),
+            (None, 3, "u", "No thread"), (None, 3, "u", "No thread"), ("t", None, "u", "No id")]
+    df = spark.createDataFrame(rows, "thread string, id bigint, role string, text string")
+    got = threads.conversations(df, "id", "thread").collect()
+    assert {(r["thread"], r["id"], r["first_message"], r["place"], r["text"]) for r in got} == {
+        ("t", 1, 1, 0, "Hello there"), ("t", 1, 1, 0, "Other text"), ("t", 2, 1, 1, "Fine"), (None, 3, 3, 0, "No thread"), ("t", None, None, 0, "No id")}
+    number = {r["text"]: r["conversation"] for r in got}
+    assert len(got) == 5 and len(set(number.values())) == 4 and number["Fine"] == number["Other text"]
