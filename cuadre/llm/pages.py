@@ -10,7 +10,7 @@ their id, whose own markup labels them: what lies in their ``article`` or ``main
 and in no element named as something else is content.
 
 Defined results: null and empty pages give an empty text; text outside any element belongs
-to the page itself; unclosed and stray tags are tolerated; a page without any element is all text; repeated rows each get their own text.
+to the page itself; unclosed and stray tags are tolerated; a tag that the page's end cuts off is dropped, any other ``<`` is text; a page without any element is all text; repeated rows each get their own text.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from cuadre.llm.toxicity import logistic
 MAX_TRAIN = 400
 
 TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+TAG_START = re.compile(r"<[a-zA-Z/!?]")
 NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 HIDDEN = frozenset("script style noscript template svg iframe object canvas math select textarea title".split())
@@ -106,7 +107,8 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
                 aside = aside or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
             nodes.append(Node(tag, open_[-1], aside))
             open_.append(len(nodes) - 1)
-    take(html[at:] if "<" not in html[at:] else html[at : html.index("<", at)])
+    cut = TAG_START.search(html, max(at, html.rfind(">") + 1))
+    take(html[at : cut.start()] if cut else html[at:])
     end_block()
     return nodes, blocks
 

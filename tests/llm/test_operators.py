@@ -128,6 +128,11 @@ def test_page_text(spark):
     assert got == {1: "A & B\n\nFirst part of it.\n\nSecond part.", 2: "", 3: "just text", 4: got[1]}
 
 
+def test_signs_after_the_last_tag_are_text():
+    ends = {"if a < b then c": "if a < b then c", "<p>Price < 5 and > 3": "Price < 5 and > 3", "<p>Cut < off <a href='x": "Cut < off", "1 < 2</": "1 < 2"}
+    assert {html: "".join(t for _, t in pages.parse(html)[1]) for html in ends} == ends
+
+
 def test_language_model_prefers_familiar_order(spark, empty):
     df = spark.createDataFrame([(i, "the cat sat on the mat and the dog ran to the barn " * 20) for i in range(40)], "doc_id bigint, text string")
     tests = df.unionAll(spark.createDataFrame([(100, "mat the the on sat cat barn to dog the ran and " * 20), (101, None)], df.schema))
