@@ -141,6 +141,12 @@ def test_language_model_prefers_familiar_order(spark, empty):
     assert language_model.score(empty).count() == 0
 
 
+def test_language_model_learns_from_short_texts(spark):
+    df = spark.createDataFrame([("the cat sat",)] * 40, "text string")
+    vocabulary, kind, _ = language_model.count_words(df, "text")
+    assert (language_model.train(df, vocabulary, kind) != language_model.start()).any()
+
+
 def test_replies_form_conversations(spark):
     rows = [("t", 1, "u", "Hello there\nHow are you"), ("t", 2, "a", "Fine\n> how  are you"), ("t", 3, "u", "Good\n> Fine\n>> How are you"),
             ("t", 4, "u", "New topic"), ("t", 5, "a", None), ("s", 6, "a", "> Hello there\nother thread"), ("t", 2, "a", "Fine\n> how  are you")]
