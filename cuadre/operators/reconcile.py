@@ -17,10 +17,9 @@ pairing gets one status, the first that holds:
 ``mismatch``
     anything else.
 
-Each side is shuffled once on the key columns; Spark cannot broadcast
-either side of a full outer join, and the join is written as inner plus
-unpaired rows so that a hot key can be split across tasks.  NULL keys never pair
-unless ``null_safe`` is set, and repeated keys pair every source row with
+The pairing is one join that shuffles each side once on the key columns; hot
+keys are measured first and split across tasks (see ``skew``).  NULL keys never
+pair unless ``null_safe`` is set, and repeated keys pair every source row with
 every target row, as the stored checks expect.
 """
 
@@ -39,6 +38,7 @@ from cuadre.functions.compare import (
     is_empty,
     within_tolerance,
 )
+from cuadre.operators.skew import full_join
 
 # Names that mark the cut-off date column of a target query, compared upper-cased.
 DATE_NAMES = ("TIE_FECHA", "FECHA_CORTE")
@@ -195,42 +195,9 @@ def prepare_sides(source: DataFrame, target: DataFrame, roles: Roles):
     return source.select(*s_cols), target.select(*t_cols), names
 
 
-def join_sides(
-    source: DataFrame,
-    target: DataFrame,
-    keys: list[str],
-    null_safe: bool = False,
-    skew_safe: bool = True,
-) -> DataFrame:
-    """Full outer equi-join of a source and its ``_tgt``-suffixed target on ``keys``.
-
-    With ``skew_safe`` the full outer join is written as its three parts:
-    the inner join, source rows without a partner and target rows without a
-    partner.  Adaptive execution can split a hot key of an inner or anti join
-    across tasks but not of a full outer join; the three joins read the same
-    two shuffles.
-    """
-    s_types = dict((f.name, f.dataType) for f in source.schema.fields)
-    t_types = dict((f.name, f.dataType) for f in target.schema.fields)
-    conds = []
-    for k in keys:
-        a, b = source[k], target[k + TARGET_SUFFIX]
-        sa, tb = s_types[k], t_types[k + TARGET_SUFFIX]
-        if isinstance(sa, T.StringType) != isinstance(tb, T.StringType):
-            a, b = a.cast("string"), b.cast("string")
-        conds.append(a.eqNullSafe(b) if null_safe else a == b)
-    cond = all_of(conds)
-    if not skew_safe:
-        return source.join(target, cond, "full")
-    s_cols, t_cols = source.columns, target.columns
-    paired = source.join(target, cond, "inner").select(*s_cols, *t_cols)
-    source_only = source.join(target, cond, "left_anti").select(
-        *s_cols, *[F.lit(None).cast(t_types[c]).alias(c) for c in t_cols]
-    )
-    target_only = target.join(source, cond, "left_anti").select(
-        *[F.lit(None).cast(s_types[c]).alias(c) for c in s_cols], *t_cols
-    )
-    return paired.unionByName(source_only).unionByName(target_only)
+def join_sides(source: DataFrame, target: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
+    """Full outer equi-join of a source and its ``_tgt``-suffixed target on ``keys``, safe against hot keys."""
+    return full_join(source, target, [(k, k + TARGET_SUFFIX) for k in keys], null_safe)
 
 
 def key_equality(names: list[str], text_columns: set[str], null_safe: bool) -> Column:
