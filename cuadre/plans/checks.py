@@ -16,21 +16,21 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from cuadre.functions.compare import DEFAULT_TOLERANCE
 from cuadre.operators.reconcile import (
+    STATUSES,
     Reconciliation,
     clean_measure_names,
-    find_date_column,
     reconcile,
     split_roles,
 )
 from cuadre.operators.report import backfill_extra, render_report, stamp
-from cuadre.sinks.partitions import replace_partitions
+from cuadre.sinks.partitions import observed_metrics, replace_partitions
+from cuadre.sources.extract import Extract
 from cuadre.sources.templates import run_template
 
 log = logging.getLogger(__name__)
@@ -104,21 +104,35 @@ def check_target(
     )
 
 
+def required_fields(source: DataFrame, target: DataFrame, definition: CheckDefinition) -> list[str]:
+    """The source's measures, which must be readable; a measure unknown to the target raises ``CheckError``."""
+    roles = split_roles(source, target, definition.measures, strict=False)
+    if roles.unknown:
+        raise CheckError(
+            f"check {definition.check_id}: measures {roles.unknown} are not columns of its target"
+        )
+    return roles.measures
+
+
 def reconcile_check(
     spark: SparkSession,
     definition: CheckDefinition,
-    source: DataFrame,
+    source: DataFrame | Extract,
     cutoff_date: dt.date,
     operator: str,
     tolerance=DEFAULT_TOLERANCE,
 ) -> Reconciliation:
-    """Reconcile a check's typed extract with its target query."""
+    """Reconcile a check's extract with its target query.
+
+    An ``Extract`` must be readable: a date or measure that does not parse fails the
+    job that uses the result.  A typed table is taken as it is.
+    """
     target = check_target(spark, definition, cutoff_date, operator)
-    roles = split_roles(source, target, definition.measures, strict=False)
-    if roles.unknown:
-        raise CheckError(
-            f"check {definition.check_id}: measures {roles.unknown} are not columns of its target"
-        )
+    if isinstance(source, Extract):
+        measures = required_fields(source.typed(), target, definition)
+        source = source.typed(required=[source.text_date, *measures])
+    else:
+        required_fields(source, target, definition)
     return reconcile(source, target, definition.measures, tolerance)
 
 
@@ -156,10 +170,7 @@ def store_results(result: DataFrame, path: str) -> list[tuple]:
         F.collect_set(F.struct(*[F.col(c) for c in RESULT_PARTITIONS])).alias("partitions"),
     )
     replace_partitions(observed, path, RESULT_PARTITIONS)
-    try:
-        metrics = dict(obs.get)
-    except Exception:
-        metrics = {}
+    metrics = observed_metrics(obs, result)
     if not metrics.get("rows"):
         raise ValueError("the check produced no rows; nothing was stored")
     return sorted(tuple(p) for p in metrics["partitions"])
@@ -205,7 +216,7 @@ def run_check(
     spark: SparkSession,
     catalog: DataFrame,
     check_id: int,
-    source: DataFrame,
+    source: DataFrame | Extract,
     result_path: str,
     cutoff_date: dt.date,
     operator: str,
@@ -220,74 +231,79 @@ def run_check(
     return written_rows(spark, result_path, partitions, result.schema)
 
 
-def run_all_checks(
+def runnable_checks(
     spark: SparkSession,
     catalog: DataFrame,
-    sources,
-    result_path: str,
+    extracts,
+    summaries: dict[int, tuple[int, list[str]]],
     cutoff_date: dt.date,
     operator: str,
-    validation_date: dt.date,
-    source_counts: dict[int, int] | None = None,
     tolerance=DEFAULT_TOLERANCE,
-) -> tuple[DataFrame, dict[int, str]]:
-    """Run every catalogued check; return per-check outcome counts and failure reasons.
+) -> tuple[dict[int, Reconciliation], dict[int, str]]:
+    """Every check of the catalog that can run, reconciled (not yet executed), and why the others cannot.
 
-    ``sources`` maps a check id to its typed extract (a callable of the id).
-    A check fails when its id repeats, a measure is not a target column or its
-    extract is empty; the failure is recorded and the others still run.  All
-    runnable checks are unioned and stored by one write, so the cluster runs
-    one job for the whole catalog.
+    ``extracts`` gives the extract of a check id; ``summaries`` holds its number of rows and its unreadable
+    columns.  A check cannot run when its id repeats, a measure is not a target column, its extract is empty,
+    or one of its dates or measures cannot be read.
     """
-    definitions = check_definitions(catalog).collect()
+    ready: dict[int, Reconciliation] = {}
     failures: dict[int, str] = {}
-    results, undated = [], []
-    for row in sorted(definitions, key=lambda r: r["check_id"]):
+    for row in sorted(check_definitions(catalog).collect(), key=lambda r: r["check_id"]):
         cid = int(row["check_id"])
+        rows, unreadable = summaries.get(cid, (0, []))
         try:
             if row["repeated"]:
                 raise CheckError(f"check {cid} appears more than once in the catalog")
-            if source_counts is not None and not source_counts.get(cid):
+            if not rows:
                 raise CheckError(f"check {cid} has no extract rows")
-            definition = CheckDefinition(
-                cid, row["target_sql"], row["formats"], row["report"], list(row["measures"])
-            )
-            source = sources(cid)
-            rec = reconcile_check(spark, definition, source, cutoff_date, operator, tolerance)
-            results.append((cid, check_result(rec, validation_date, cid)))
-            undated.append(source.where(F.col(find_date_column(source)).isNull()).select(F.lit(cid).alias("check_id")))
+            definition = CheckDefinition(cid, row["target_sql"], row["formats"], row["report"], list(row["measures"]))
+            extract = extracts(cid)
+            typed = extract.typed()
+            target = check_target(spark, definition, cutoff_date, operator)
+            broken = {extract.text_date, *required_fields(typed, target, definition)} & set(unreadable)
+            if broken:
+                raise CheckError(f"check {cid} has unreadable values in {sorted(broken)}")
+            ready[cid] = reconcile(typed, target, definition.measures, tolerance)
         except Exception as e:  # a broken check must not stop the others
             failures[cid] = f"{type(e).__name__}: {e}"
             log.warning("check %s cannot run: %s", cid, e)
-    # An unreadable date fails its own check only: such checks are left out before the one write.
-    for (cid,) in reduce(DataFrame.unionAll, undated).distinct().collect() if undated else []:
-        failures[cid] = f"check {cid} has an extract row without a readable cut-off date"
-        log.warning(failures[cid])
-    results = [r for cid, r in results if cid not in failures]
-    counts = None
-    if results:
-        combined = results[0]
-        for r in results[1:]:
-            combined = combined.unionByName(r, allowMissingColumns=True)
-        partitions = store_results(combined, result_path)
-        stored = written_rows(spark, result_path, partitions, combined.schema)
-        counts = stored.groupBy("check_id").agg(
-            F.count(F.lit(1)).alias("rows"),
-            *[F.count(F.when(F.col("status") == s, 1)).alias(s) for s in ("match", "missing", "extra", "mismatch")],
-        )
+    return ready, failures
+
+
+def union_all(frames: list[DataFrame]) -> DataFrame:
+    """Results of several checks as one table; checks of fewer columns leave the rest NULL."""
+    combined = frames[0]
+    for f in frames[1:]:
+        combined = combined.unionByName(f, allowMissingColumns=True)
+    return combined
+
+
+def run_all_checks(
+    spark: SparkSession,
+    catalog: DataFrame,
+    extracts,
+    summaries: dict[int, tuple[int, list[str]]],
+    result_path: str,
+    cutoff_date: dt.date,
+    operator: str,
+    validation_date: dt.date,
+    tolerance=DEFAULT_TOLERANCE,
+) -> tuple[DataFrame, dict[int, str]]:
+    """Run every catalogued check; return per-check outcome counts and failure reasons.
+
+    A check that cannot run (see ``runnable_checks``) is recorded and the others still run.  All
+    runnable checks are unioned and stored by one write, so the cluster runs
+    one job for the whole catalog.
+    """
+    ready, failures = runnable_checks(spark, catalog, extracts, summaries, cutoff_date, operator, tolerance)
+    outcomes = ("rows", *STATUSES)
     ids = spark.createDataFrame(
-        [(int(r["check_id"]), int(r["check_id"]) not in failures) for r in definitions],
-        "check_id bigint, ok boolean",
-    )
-    if counts is None:
-        out = ids.select(
-            "check_id", "ok", *[F.lit(0).cast("bigint").alias(c) for c in ("rows", "match", "missing", "extra", "mismatch")]
-        )
-    else:
-        joined = ids.join(counts, "check_id", "left")
-        out = joined.select(
-            "check_id",
-            "ok",
-            *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("rows", "match", "missing", "extra", "mismatch")],
-        )
-    return out, failures
+        [(cid, True) for cid in ready] + [(cid, False) for cid in failures], "check_id bigint, ok boolean")
+    if not ready:
+        return ids.select("*", *[F.lit(0).cast("bigint").alias(c) for c in outcomes]), failures
+    combined = union_all([check_result(rec, validation_date, cid) for cid, rec in ready.items()])
+    partitions = store_results(combined, result_path)
+    counts = written_rows(spark, result_path, partitions, combined.schema).groupBy("check_id").agg(
+        F.count(F.lit(1)).alias("rows"), *[F.count_if(F.col("status") == s).alias(s) for s in STATUSES])
+    joined = ids.join(counts, "check_id", "left")
+    return joined.select("check_id", "ok", *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in outcomes]), failures

@@ -41,7 +41,7 @@ from cuadre.operators.report import as_text, backfill_extra, cutoff_dates, filte
 from cuadre.plans import checks
 from cuadre.settings import new_run_dir
 from cuadre.sinks.partitions import partition_counts as count_partitions
-from cuadre.sources.extract import BALANCES_EXTRACT_COLUMNS, balances_extract
+from cuadre.sources.extract import BALANCES_EXTRACT_COLUMNS, balances_extract, landed_extract, summarise_extracts
 from cuadre.sources.tables import read_table, register_views
 
 # The standard month-end run.
@@ -52,7 +52,8 @@ VALIDATION = dt.date(2025, 1, 15)
 SUMMARY_CHECKS = (101, 102, 103, 104)
 
 
-def _catalog(spark: SparkSession, root: str) -> DataFrame:
+def check_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """The catalog, with the migrated balances exposed under the name that its stored queries use."""
     register_views(spark, root, ["migrated_balances"])
     return read_table(spark, root, "check_catalog")
 
@@ -61,8 +62,13 @@ def _source(spark: SparkSession, root: str, check_id: int) -> DataFrame:
     return balances_extract(read_table(spark, root, "legacy_balances"), check_id)
 
 
+def extract_summaries(text: DataFrame, by: str = "check_id") -> dict:
+    """Rows and unreadable columns of each landed extract; one row per extract reaches the driver."""
+    return {r[by]: (int(r["rows"]), list(r["unreadable"])) for r in summarise_extracts(text, by).collect()}
+
+
 def _target(spark, root, check_id, cutoff, operator) -> DataFrame:
-    definition = checks.lookup_check(_catalog(spark, root), check_id)
+    definition = checks.lookup_check(check_catalog(spark, root), check_id)
     return checks.check_target(spark, definition, cutoff, operator)
 
 
@@ -75,7 +81,7 @@ def reconciled(
     tolerance=DEFAULT_TOLERANCE,
 ) -> Reconciliation:
     """Reconcile one catalogued check's extract with its target query."""
-    definition = checks.lookup_check(_catalog(spark, root), check_id)
+    definition = checks.lookup_check(check_catalog(spark, root), check_id)
     return checks.reconcile_check(
         spark, definition, _source(spark, root, check_id), cutoff, operator, tolerance
     )
@@ -96,7 +102,7 @@ def split_keys_measures(
 
     Only the analysed schema of each target query is needed, so no data is read.
     """
-    catalog = _catalog(spark, root)
+    catalog = check_catalog(spark, root)
     defs = checks.check_definitions(catalog).where(~F.col("repeated")).collect()
     rows = []
     for d in sorted(defs, key=lambda r: r["check_id"]):
@@ -175,7 +181,7 @@ def outer_key_join(
     spark: SparkSession, root: str, check_id: int = 103, cutoff: dt.date = CUTOFF, operator: str = OPERATOR
 ) -> DataFrame:
     """Full outer pairing on date and keys, without status."""
-    definition = checks.lookup_check(_catalog(spark, root), check_id)
+    definition = checks.lookup_check(check_catalog(spark, root), check_id)
     target = checks.check_target(spark, definition, cutoff, operator)
     return pair_sides(_source(spark, root, check_id), target, definition.measures).frame
 
@@ -234,9 +240,9 @@ def run_check(
     result_path = result_path or new_run_dir(spark, "check_results")
     return checks.run_check(
         spark,
-        _catalog(spark, root),
+        check_catalog(spark, root),
         check_id,
-        _source(spark, root, check_id),
+        landed_extract(read_table(spark, root, "legacy_balances"), check_id),
         result_path,
         cutoff,
         operator,
@@ -245,16 +251,13 @@ def run_check(
 
 
 def _store_checks(spark, root, check_ids, result_path, cutoff=CUTOFF, operator=OPERATOR, validation=VALIDATION):
-    catalog = _catalog(spark, root)
+    catalog = check_catalog(spark, root)
     results = []
     for cid in check_ids:
         definition = checks.lookup_check(catalog, cid)
         rec = checks.reconcile_check(spark, definition, _source(spark, root, cid), cutoff, operator)
         results.append(checks.check_result(rec, validation, cid))
-    combined = results[0]
-    for r in results[1:]:
-        combined = combined.unionByName(r, allowMissingColumns=True)
-    return checks.store_results(combined, result_path)
+    return checks.store_results(checks.union_all(results), result_path)
 
 
 def run_all_checks(
@@ -271,16 +274,15 @@ def run_all_checks(
     """
     result_path = result_path or new_run_dir(spark, "check_results")
     legacy = read_table(spark, root, "legacy_balances")
-    counts = {int(r["check_id"]): int(r["count"]) for r in legacy.groupBy("check_id").count().collect()}
     out, failures = checks.run_all_checks(
         spark,
-        _catalog(spark, root),
-        lambda cid: balances_extract(legacy, cid),
+        check_catalog(spark, root),
+        lambda cid: landed_extract(legacy, cid),
+        extract_summaries(legacy),
         result_path,
         cutoff,
         operator,
         validation,
-        source_counts=counts,
     )
     spark.createDataFrame(
         [(k, v) for k, v in sorted(failures.items())] or [], "check_id bigint, reason string"
@@ -378,7 +380,7 @@ def mismatch_amounts(spark: SparkSession, root: str, check_ids=(101, 102, 104))
 
 
 def _typed_sides(spark, root, check_id, cutoff=CUTOFF, operator=OPERATOR):
-    definition = checks.lookup_check(_catalog(spark, root), check_id)
+    definition = checks.lookup_check(check_catalog(spark, root), check_id)
     source = _source(spark, root, check_id)
     target = checks.check_target(spark, definition, cutoff, operator)
     roles = split_roles(source, target, definition.measures)
@@ -444,7 +446,7 @@ def sample_reconcile(
     fraction, so a key tuple is either sampled on both sides or on neither and
     the sample reconciles exactly as the whole would on those keys.
     """
-    definition = checks.lookup_check(_catalog(spark, root), check_id)
+    definition = checks.lookup_check(check_catalog(spark, root), check_id)
     source = _source(spark, root, check_id)
     target = checks.check_target(spark, definition, CUTOFF, OPERATOR)
     roles = split_roles(source, target, definition.measures)
@@ -463,11 +465,9 @@ def sample_reconcile(
     t = sampled(target, roles.target_date, tgt_keys)
     estimates = reconcile(s, t, definition.measures).frame.groupBy("status").agg(
         (F.count(F.lit(1)) / F.lit(fraction)).cast("double").alias("estimated_rows"))
-    # A status too rare for the sample is still listed, with 0: one row of it is looked for in all rows.
+    # A status too rare for the sample is still listed, with 0.
     everything = reconcile(source, target, definition.measures).frame
-    for status in ("match", "missing", "extra", "mismatch"):
-        one = everything.where(F.col("status") == status).limit(1).select("status", F.lit(0.0).alias("estimated_rows"))
-        estimates = estimates.unionByName(one)
+    estimates = estimates.unionByName(everything.select("status").distinct().withColumn("estimated_rows", F.lit(0.0)))
     return estimates.groupBy("status").agg(F.max("estimated_rows").alias("estimated_rows"))
 
 
@@ -484,7 +484,7 @@ def tolerance_sweep(spark: SparkSession, root: str, check_id: int = CHECK_ID, to
     rec = pair_sides(
         _source(spark, root, check_id),
         _target(spark, root, check_id, CUTOFF, OPERATOR),
-        checks.lookup_check(_catalog(spark, root), check_id).measures,
+        checks.lookup_check(check_catalog(spark, root), check_id).measures,
     )
     zero = F.lit(Decimal("0"))
     diffs = [

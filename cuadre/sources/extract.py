@@ -8,11 +8,13 @@ extracts that were landed as text columns of a table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cuadre.operators.reconcile import doubles_to_decimal, normalize_cutoff
+from cuadre.operators.reconcile import DATE_TEXT_PATTERN, doubles_to_decimal, normalize_cutoff
 
 # Typed layout of a balances extract: the columns and types that CSV type
 # inference yields for it, with doubles already widened to decimal(29,2).
@@ -61,27 +63,85 @@ def read_extract(
     return normalize_cutoff(doubles_to_decimal(reader.csv(path)))
 
 
-def type_extract(text: DataFrame, schema: str | T.StructType) -> DataFrame:
+def _fields(schema: str | T.StructType) -> list[T.StructField]:
+    return (T._parse_datatype_string(schema) if isinstance(schema, str) else schema).fields
+
+
+def parsed(text: Column, dtype: T.DataType) -> Column:
+    """A captured text as ``dtype``; NULL where it is empty or does not parse."""
+    if isinstance(dtype, T.StringType):
+        return text
+    value = F.trim(text).try_cast(dtype)
+    return F.when(F.trim(text).rlike(DATE_TEXT_PATTERN), value) if isinstance(dtype, T.DateType) else value
+
+
+def is_unreadable(text: Column, dtype: T.DataType) -> Column:
+    """Whether a field is present but does not parse. A date must also be present."""
+    if isinstance(dtype, T.StringType):
+        return F.lit(False)
+    bad = parsed(text, dtype).isNull()
+    return bad if isinstance(dtype, T.DateType) else bad & text.isNotNull() & (F.trim(text) != F.lit(""))
+
+
+def type_extract(text: DataFrame, schema: str | T.StructType, required=()) -> DataFrame:
     """Cast the text columns named in ``schema`` to its types.
 
     Numbers are read from trimmed text, so ``007`` gives 7; text that is
     empty or does not parse gives NULL, as a CSV reader in permissive mode
     does.  String columns keep their text, blanks included.  Dates accept a
-    trailing time, which is dropped.
+    trailing time, which is dropped.  An unreadable value in a ``required``
+    column fails the job that reads it, so nothing is stored from it.
     """
-    if isinstance(schema, str):
-        schema = T._parse_datatype_string(schema)
     cols = []
-    for field in schema.fields:
-        c = F.col(field.name)
-        if isinstance(field.dataType, T.StringType):
-            cols.append(c.alias(field.name))
-        else:
-            cols.append(F.trim(c).try_cast(field.dataType).alias(field.name))
+    for f in _fields(schema):
+        c = F.col(f.name)
+        value = parsed(c, f.dataType)
+        if f.name in required:
+            reason = F.concat(F.lit(f"{f.name} cannot be read: "), F.coalesce(c, F.lit("(null)")))
+            value = F.when(is_unreadable(c, f.dataType), F.raise_error(reason).cast(f.dataType)).otherwise(value)
+        cols.append(value.alias(f.name))
     return text.select(*cols)
 
 
+@dataclass
+class Extract:
+    """A delivered extract: its fields as text, and the types they should have."""
+
+    text: DataFrame
+    schema: str = BALANCES_EXTRACT_SCHEMA
+
+    @property
+    def text_date(self) -> str:
+        """Name of the cut-off date among the delivered fields: the first one."""
+        return _fields(self.schema)[0].name
+
+    def typed(self, required=()) -> DataFrame:
+        """Typed columns, the first one as ``cutoff_date``."""
+        return normalize_cutoff(type_extract(self.text, self.schema, required))
+
+
+def read_extract_text(spark: SparkSession, path: str, schema: str = BALANCES_EXTRACT_SCHEMA) -> Extract:
+    """Header CSV files of one extract, every field kept as text so that unreadable ones can be told from empty ones.
+
+    Quoted fields keep commas, quotes, line breaks and outer blanks.  A file whose header
+    names other columns, or a line with too few or too many fields, fails the read.
+    """
+    names = ", ".join(f"{f.name} string" for f in _fields(schema))
+    reader = spark.read.schema(names).option("header", True).option("enforceSchema", False).option("mode", "FAILFAST")
+    return Extract(reader.option("multiLine", True).option("escape", '"').csv(path), schema)
+
+
+def summarise_extracts(text: DataFrame, by: str, schema: str = BALANCES_EXTRACT_SCHEMA) -> DataFrame:
+    """Per extract, named by column ``by``: its rows and the columns that hold unreadable values."""
+    flags = [F.when(F.max(is_unreadable(F.col(f.name), f.dataType)), F.lit(f.name)) for f in _fields(schema)]
+    return text.groupBy(by).agg(F.count(F.lit(1)).alias("rows"), F.array_compact(F.array(*flags)).alias("unreadable"))
+
+
+def landed_extract(legacy: DataFrame, check_id: int) -> Extract:
+    """One check's extract among the landed legacy balances."""
+    return Extract(legacy.where(F.col("check_id") == F.lit(check_id)))
+
+
 def balances_extract(legacy: DataFrame, check_id: int) -> DataFrame:
     """One check's extract from the landed legacy balances, typed and normalised."""
-    rows = legacy.where(F.col("check_id") == F.lit(check_id))
-    return normalize_cutoff(type_extract(rows, BALANCES_EXTRACT_SCHEMA))
+    return landed_extract(legacy, check_id).typed()
