@@ -1,30 +1,31 @@
 """Loading wide report submissions into typed cell facts.
 
 One load takes wide report rows, unpivots them into cells, resolves each
-cell through seven effective-dated dimensions (all broadcast after a size
-check, so the cells never shuffle for them), routes the value to its typed
-slot, attaches the batch id of the slice's file and stores the facts
-partitioned by report period (format code and cut-off date).
+cell through seven effective-dated dimensions, routes the value to its typed
+slot, attaches the batch id of the slice's file and stores the facts.
 
 A load replaces exactly the slices it is asked for (format code, cut-off
-date, entity type, entity code).  The fact write uses dynamic partition
-overwrite of the periods it touches; the other slices of those periods are
-carried over, and a requested slice that now yields no facts ends empty.  New
-files are appended to the batch registry before any fact uses their id, and
+date, entity type, entity code), and writes each fact once.  Facts are only
+ever added, under the number of their load; a small table says which load holds
+each slice, and it is written last.  Readers see a slice's latest load, so a
+reload replaces a slice without touching its neighbours, a slice that now yields
+nothing ends empty, and a load that stopped part way leaves the table as it was.
+
+New files are appended to the batch registry before any fact uses their id, and
 every batch gets a Running event before the write and a Successful or Failed
-event after it.  Every step is idempotent, so rerunning a load that stopped
-part way ends with the table a clean load gives.
+event after it.  Rerunning a load that stopped part way ends with the table a
+clean load gives.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
-import uuid
+import time
 from zoneinfo import ZoneInfo
 
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
@@ -33,24 +34,20 @@ from cuadre.operators.batches import (
     FILE_KEYS,
     BatchRegistry,
     StatusLog,
-    files_of,
     submission_ids,
 )
 from cuadre.operators.cells import keep_cell, route_typed_values, unpivot_cells
 from cuadre.operators.lookups import Dimensions, resolve_cells
 from cuadre.operators.parallel import spread
-from cuadre.sinks.partitions import clear_partitions, replace_partitions
 from cuadre.sources.tables import is_absent
 
 log = logging.getLogger(__name__)
 
 SLICE_KEYS = ("format_code", "cutoff_date", "entity_type", "entity_code")
 
-# Default layout of the fact table: one partition per report period (format
-# and cut-off date).  A period holds every entity's slice of that report, so
-# partitions stay large and a load commits one folder per period it touches,
-# not one per slice.  Where slices themselves are large, SLICE_KEYS gives one
-# partition per slice and reloads rewrite nothing else.
+# Default layout of one load's facts: one partition per report period (format and cut-off date).
+# A period holds every entity's slice of that report, so partitions stay large. Where slices
+# themselves are large, SLICE_KEYS gives one partition per slice.
 PERIOD_KEYS = ("format_code", "cutoff_date")
 
 # Columns of the cell fact table, in order.
@@ -62,7 +59,9 @@ FACT_SCHEMA = (
 )
 FACT_COLUMNS = [c.split()[0] for c in FACT_SCHEMA.split(", ")]
 FACT_TYPES = dict(c.split() for c in FACT_SCHEMA.split(", "))
-FACT_DATA_SCHEMA = ", ".join(f"{c} {FACT_TYPES[c]}" for c in FACT_COLUMNS if c not in SLICE_KEYS)
+
+# Which load holds a slice; the largest number counts.
+SLICE_LOADS_SCHEMA = "format_code int, cutoff_date date, entity_type int, entity_code int, load_id bigint"
 
 # Name of the loading process in run-status events.
 LOAD_PROCESS = "report_load"
@@ -130,108 +129,41 @@ def build_facts(rows: DataFrame, dims: Dimensions, batches: DataFrame) -> DataFr
     )
 
 
-def read_facts(spark: SparkSession, path: str) -> DataFrame:
-    """The fact table at ``path`` in its column order; empty when nothing was stored yet."""
+def _stored(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """A stored table; empty when nothing was stored yet."""
     try:
-        df = spark.read.parquet(path)
+        return spark.read.schema(schema).parquet(path)
     except AnalysisException as e:
         if not is_absent(e):
             raise
-        return spark.createDataFrame([], FACT_SCHEMA)
-    return df.select(*[F.col(c).cast(FACT_TYPES[c]).alias(c) for c in FACT_COLUMNS])
+        return spark.createDataFrame([], schema)
 
 
-def write_facts(facts: DataFrame, path: str, partition_by=None) -> set[tuple]:
-    """Replace the partitions present in ``facts``; return those partitions.
-
-    The partitions are observed during the write itself, so the facts are computed once.
-    """
-    partition_by = list(partition_by or PERIOD_KEYS)
-    obs = Observation("facts")
-    observed = facts.observe(obs, F.collect_set(F.struct(*[F.col(c) for c in partition_by])).alias("parts"))
-    replace_partitions(observed, path, partition_by)
-    return {tuple(p) for p in observed_metrics(obs, facts).get("parts") or []}
+def slice_loads(spark: SparkSession, path: str) -> DataFrame:
+    """The load that holds each slice of the fact table at ``path``."""
+    return _stored(spark, f"{path}/slices", SLICE_LOADS_SCHEMA).groupBy(*SLICE_KEYS).agg(F.max("load_id").alias("load_id"))
 
 
-def observed_metrics(obs: Observation, observed: DataFrame) -> dict:
-    """Metrics of an observation. Only a table without rows may lack them.
-
-    Any other error is raised: taken for "nothing was written", it would let the
-    caller empty the partitions that the write has just filled.
-    """
-    try:
-        return dict(obs.get)
-    except Exception:
-        if observed.isEmpty():
-            return {}
-        raise
-
+def read_facts(spark: SparkSession, path: str) -> DataFrame:
+    """The fact table at ``path`` in its column order; empty when nothing was stored yet."""
+    facts = _stored(spark, f"{path}/facts", f"{FACT_SCHEMA}, load_id bigint")
+    return facts.join(slice_loads(spark, path), [*SLICE_KEYS, "load_id"], "left_semi").select(*FACT_COLUMNS)
 
-def _partition_value(key: str, text: str):
-    if text == "__HIVE_DEFAULT_PARTITION__":
-        return None
-    return dt.date.fromisoformat(text) if FACT_TYPES[key] == "date" else int(text)
 
+def replace_slices(spark: SparkSession, facts: DataFrame, path: str, requested: DataFrame, partition_by=None) -> int:
+    """Make the requested slices of the fact table hold exactly ``facts``; leave all others. Returns the load's number.
 
-def stored_partitions(spark: SparkSession, path: str, partition_by) -> set[tuple]:
-    """Partitions that have files in the fact table, from its file listing (no data is read)."""
-    try:
-        files = spark.read.parquet(path).inputFiles()
-    except AnalysisException as e:
-        if not is_absent(e):
-            raise
-        return set()
-    found = set()
-    for f in files:
-        values = dict(part.split("=", 1) for part in f.split("/") if "=" in part)
-        if all(k in values for k in partition_by):
-            found.add(tuple(_partition_value(k, values[k]) for k in partition_by))
-    return found
-
-
-def empty_partitions(spark: SparkSession, path: str, partitions, partition_by) -> int:
-    """Empty those of the given partitions that still hold files; return how many."""
-    if not partitions:
-        return 0
-    present = {p for p in set(partitions) & stored_partitions(spark, path, partition_by) if None not in p}
-    if present:
-        data_schema = ", ".join(f"{c} {FACT_TYPES[c]}" for c in FACT_COLUMNS if c not in partition_by)
-        clear_partitions(spark, path, data_schema, [dict(zip(partition_by, p)) for p in sorted(present)])
-    return len(present)
-
-
-def replace_slices(
-    spark: SparkSession,
-    facts: DataFrame,
-    path: str,
-    requested: DataFrame,
-    partition_by=None,
-    staging: str | None = None,
-) -> dict:
-    """Make the requested slices of the fact table hold exactly ``facts``; leave all others.
-
-    With partitions coarser than a slice, the other slices of each touched
-    partition are carried over: they and the new facts are first written to
-    ``staging`` (a folder of this run), then the touched partitions are
-    replaced from there.  With one partition per slice nothing needs carrying
-    and the facts are written directly.  Touched partitions left without rows
-    are emptied.
+    The number follows the clock but always exceeds the stored ones. It is taken anew by every run,
+    so files of a run that failed are never seen. One writer per table is assumed.
     """
     partition_by = list(partition_by or PERIOD_KEYS)
-    requested = requested.select(*SLICE_KEYS).distinct()
-    touched = {tuple(r) for r in requested.select(*partition_by).distinct().collect()}
-    source = facts.select(*FACT_COLUMNS)
-    if set(partition_by) != set(SLICE_KEYS) and touched & stored_partitions(spark, path, partition_by):
-        if staging is None:
-            raise ValueError("replacing slices inside shared partitions needs a staging folder")
-        current = read_facts(spark, path)
-        keep = current.join(requested.select(*partition_by).distinct(), partition_by, "left_semi")
-        keep = keep.join(requested, list(SLICE_KEYS), "left_anti").select(*FACT_COLUMNS)
-        source.unionByName(keep).write.mode("overwrite").parquet(staging)
-        source = spark.read.parquet(staging).select(*FACT_COLUMNS)
-    written = write_facts(source, path, partition_by)
-    emptied = empty_partitions(spark, path, touched - written, partition_by)
-    return {"partitions_written": len(written), "partitions_emptied": emptied}
+    last = _stored(spark, f"{path}/slices", SLICE_LOADS_SCHEMA).agg(F.max("load_id")).first()[0] or 0
+    load_id = max(time.time_ns() // 1000, last + 1)
+    number = F.lit(load_id).cast("bigint").alias("load_id")
+    facts.select(*FACT_COLUMNS, number).hint("rebalance", *partition_by).write.mode("append").partitionBy(
+        "load_id", *partition_by).parquet(f"{path}/facts")
+    requested.select(*SLICE_KEYS).distinct().select("*", number).write.mode("append").parquet(f"{path}/slices")
+    return load_id
 
 
 def load_report(
@@ -242,30 +174,27 @@ def load_report(
     facts_path: str,
     status: StatusLog,
     run_time: dt.datetime | None = None,
-    also_replace=(),
+    also_replace: DataFrame | None = None,
     partition_by=None,
-) -> dict:
-    """Load wide rows into the fact table, replacing every slice they hold.
+    files: DataFrame | None = None,
+) -> int:
+    """Load wide rows into the fact table, replacing every slice they hold. Returns the load's number.
 
-    ``also_replace`` names further slices (tuples of format code, cut-off
-    date, entity type, entity code) to replace; those without facts in
-    ``rows`` end up empty.  ``partition_by`` is the table's layout (see
-    ``PERIOD_KEYS``).  Returns counts of the run.
+    ``also_replace`` names further slices to replace; those without facts in
+    ``rows`` end up empty.  ``files`` are the files to register, by default every
+    file in ``rows``.  ``partition_by`` is the layout of the facts (see ``PERIOD_KEYS``).
     """
     run_time = run_time or run_clock()
-    file_batches = registry.register(files_of(rows), run_time)
-    batches = slice_batches(rows, file_batches).checkpoint(eager=True)
+    # The rows are read twice: here for their slices and files, and below for their cells.
+    delivered = rows.select(*SLICE_KEYS, "submission_id").distinct().checkpoint(eager=True)
+    file_batches = registry.register(files if files is not None else delivered.select(*FILE_KEYS).distinct(), run_time)
+    batches = slice_batches(delivered, file_batches).checkpoint(eager=True)
     status.record(batches, "Running", LOAD_PROCESS)
     try:
-        facts = build_facts(rows, dims, batches)
-        requested = rows.select(*SLICE_KEYS).distinct()
-        if also_replace:
-            extra = rows.sparkSession.createDataFrame(
-                [tuple(s) for s in also_replace], "format_code int, cutoff_date date, entity_type int, entity_code int"
-            )
-            requested = requested.unionByName(extra)
-        staging = f"{facts_path.rstrip('/')}_staging/{uuid.uuid4().hex}"
-        outcome = replace_slices(spark, facts, facts_path, requested, partition_by, staging)
+        requested = batches.select(*SLICE_KEYS)
+        if also_replace is not None:
+            requested = requested.unionByName(also_replace.select(*SLICE_KEYS))
+        load_id = replace_slices(spark, build_facts(rows, dims, batches), facts_path, requested, partition_by)
     except PySparkException as e:
         state = e.getSqlState() or DEFAULT_SQLSTATE
         status.record(batches, "Failed", LOAD_PROCESS, state)
@@ -274,4 +203,29 @@ def load_report(
         status.record(batches, "Failed", LOAD_PROCESS, DEFAULT_SQLSTATE)
         raise
     status.record(batches, "Successful", LOAD_PROCESS)
-    return outcome
+    return load_id
+
+
+def requested_slices(requests: DataFrame) -> DataFrame:
+    """The slices that load requests name, each once, under the substitute entity type where one is given."""
+    entity_type = F.coalesce(F.col("substitute_type"), F.col("entity_type")).alias("entity_type")
+    return requests.select("format_code", "cutoff_date", entity_type, "entity_code").distinct()
+
+
+def load_requested(
+    spark: SparkSession,
+    rows: DataFrame,
+    requests: DataFrame,
+    dims: Dimensions,
+    registry: BatchRegistry,
+    facts_path: str,
+    status: StatusLog,
+) -> int:
+    """Load the slices that requests name and replace exactly those; requested slices without rows end empty.
+
+    The entity type is settled before anything is read, so reading, batch ids and
+    replacement all use the substitute type, and the type it stands for is left alone.
+    """
+    slices = requested_slices(requests).checkpoint(eager=True)
+    wanted = rows.join(slices, list(SLICE_KEYS), "left_semi").select(*rows.columns)
+    return load_report(spark, wanted, dims, registry, facts_path, status, also_replace=slices)

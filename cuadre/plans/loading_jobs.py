@@ -144,10 +144,13 @@ def dimension_lookup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sibling_cell_lookup(spark: SparkSession, root: str) -> DataFrame:
-    """Each cell with the first column of every wide row sharing its slice, unit, line and row number."""
+    """Each cell with the first column of every wide row sharing its slice, unit, line and row number.
+
+    The wide rows are joined before they are unpivoted, so a row moves once and not once per cell.
+    """
     rows = _rows(spark, root)
     key = ["format_code", "cutoff_date", "entity_type", "entity_code", "unit_code", "line_code", "seq"]
-    return with_sibling(unpivot(rows), rows, key, "col1", "sibling_col1")
+    return unpivot(with_sibling(rows, rows, key, "col1", "sibling_col1"), carry={"sibling_col1": "sibling_col1"})
 
 
 def resolve_dimensions(spark: SparkSession, root: str) -> DataFrame:
@@ -179,19 +182,22 @@ def load_report(spark: SparkSession, root: str, store: LoadStore | None = None)
 def load_report_slice(spark: SparkSession, root: str) -> DataFrame:
     """Load one slice (format 311, 2024-06-30, busiest entity) as a scheduled run does.
 
-    All delivered files are registered first, so the slice's batch id is the
-    one a full load gives; only the slice's facts are replaced.
+    Only the file that the slice's batch id comes from is registered, and only the slice's facts are replaced.
     """
     store = LoadStore.fresh(spark, root)
     rows = _rows(spark, root)
-    store.registry.register(B.files_of(rows), L.run_clock())
-    f, d, t, c = _hot_slice(rows)
-    one = read_submissions(rows, f, d, t, c)
+    wanted = _hot_slice(rows)
+    one = read_submissions(rows, *wanted)
     L.load_report(spark, one, Dimensions.read(spark, root), store.registry, store.facts, store.status,
-                  also_replace=[(f, d, t, c)])
+                  also_replace=named_slices(spark, [wanted]), files=B.submission_ids(one).select(*B.FILE_KEYS))
     return L.read_facts(spark, store.facts)
 
 
+def named_slices(spark: SparkSession, slices: list[tuple]) -> DataFrame:
+    """Slices given as (format code, cut-off date, entity type, entity code)."""
+    return spark.createDataFrame(slices, "format_code int, cutoff_date date, entity_type int, entity_code int")
+
+
 def assign_batch_ids(spark: SparkSession, root: str) -> DataFrame:
     """Get or create a batch id per delivered file, appending new files to the registry."""
     store = LoadStore.fresh(spark, root)
@@ -445,10 +451,8 @@ def slice_semi_join(spark: SparkSession, root: str) -> DataFrame:
     """Facts of two slices of the busiest entity, found through the format and entity dimensions."""
     rows = _rows(spark, root)
     entity_type, entity_code = busiest_entity(rows)
-    slices = spark.createDataFrame(
-        [(SLICE_FORMAT, SLICE_DATE, entity_type, entity_code), (322, dt.date(2023, 12, 31), entity_type, entity_code)],
-        "format_code int, cutoff_date date, entity_type int, entity_code int",
-    )
+    slices = named_slices(
+        spark, [(SLICE_FORMAT, SLICE_DATE, entity_type, entity_code), (322, dt.date(2023, 12, 31), entity_type, entity_code)])
     return match_slice(
         lazy_facts(spark, root), read_table(spark, root, "format_versions"), read_table(spark, root, "entities"), slices
     )
@@ -457,8 +461,7 @@ def slice_semi_join(spark: SparkSession, root: str) -> DataFrame:
 def delete_slice(spark: SparkSession, root: str) -> DataFrame:
     """Facts left after removing one slice (format 311, 2024-06-30, busiest entity)."""
     rows = _rows(spark, root)
-    slices = spark.createDataFrame([_hot_slice(rows)], "format_code int, cutoff_date date, entity_type int, entity_code int")
-    return delete_slices(lazy_facts(spark, root), slices)
+    return delete_slices(lazy_facts(spark, root), named_slices(spark, [_hot_slice(rows)]))
 
 
 # --- delivery reports -----------------------------------------------------------

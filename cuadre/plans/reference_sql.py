@@ -117,16 +117,21 @@ def _strip(text: str) -> str:
     return "\n".join(l for l in text.splitlines() if not l.lstrip().startswith("--")).strip()
 
 
-def compose(base: str | None, name: str) -> str:
-    """The statement of file ``name``, with the chain of its base in front."""
+def on_base(base: str | None, text: str) -> str:
+    """A statement with the chain of its base in front."""
+    outer = _strip(text)
     if base is None:
-        return _strip(sql_text(name))
+        return outer
     ctes = [f"{_BASE_NAMES[f]} AS (\n{_strip(sql_text(f))}\n)" for f in BASES[base]]
-    outer = _strip(sql_text(name))
     if outer[:4].upper() == "WITH":
         return "WITH " + ",\n".join(ctes) + ",\n" + outer[4:].lstrip()
     return "WITH " + ",\n".join(ctes) + "\n" + outer
 
 
+def compose(base: str | None, name: str) -> str:
+    """The statement of file ``name``, with the chain of its base in front."""
+    return on_base(base, sql_text(name))
+
+
 def queries() -> dict[str, str]:
     return {job: compose(base, name) for job, (base, name) in JOB_SQL.items()}

@@ -1,6 +1,7 @@
 """Loader rules on a tiny hand-built report model."""
 
 import datetime as dt
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,7 +90,7 @@ def test_unknown_unit_and_entity(spark):
     assert all(r["text_value"] is None and r["date_value"] is None for r in out)
 
 
-def load_once(spark, scratch, rows, registry=None, also=()):
+def load_once(spark, scratch, rows, registry=None, also=None):
     registry = registry or B.BatchRegistry(spark, f"{scratch}/registry")
     status = B.StatusLog(spark, f"{scratch}/status")
     df = spark.createDataFrame(rows, ROW_SCHEMA)
@@ -111,6 +112,50 @@ def test_reload_replaces_and_empties(spark, scratch):
     assert {r["status"] for r in final} == {"Successful"}
 
 
+def test_a_reload_writes_its_own_facts_once(spark, scratch):
+    """Neighbours in the same period are not written again, and nothing is staged."""
+    _, registry, _ = load_once(spark, scratch, [row(), row(code=6, seq=2)])
+    first = set(Path(f"{scratch}/facts").rglob("*.parquet"))
+    out, _, _ = load_once(spark, scratch, [row(c2="99.5")], registry)
+    added = [str(p) for p in set(Path(f"{scratch}/facts").rglob("*.parquet")) - first]
+    assert spark.read.parquet(*[p for p in added if "/slices/" not in p]).count() == 4 and out.count() == 8
+    assert sorted(p.name for p in Path(f"{scratch}/facts").iterdir()) == ["facts", "slices"]
+
+
+REQUEST = "request_id bigint, format_code int, cutoff_date date, entity_type int, entity_code int, substitute_type int"
+
+
+def test_requests_load_under_the_substitute_type(spark, scratch):
+    """Entity 5 is asked for as type 9 but kept under type 1; entity 6 is asked for as type 9 and has nothing there."""
+    registry, status = B.BatchRegistry(spark, f"{scratch}/registry"), B.StatusLog(spark, f"{scratch}/status")
+    rows = spark.createDataFrame([row(), row(code=6, seq=2), row(code=7, seq=3)], ROW_SCHEMA)
+    typed_nine = rows.where("entity_code = 5").withColumn("entity_type", F.lit(9))
+    rows = rows.unionByName(typed_nine)
+    L.load_report(spark, rows, dims(spark), registry, f"{scratch}/facts", status)
+    old = L.read_facts(spark, f"{scratch}/facts").withColumn("severity", F.lit(0))
+    L.replace_slices(spark, old, f"{scratch}/facts", L.slice_loads(spark, f"{scratch}/facts"))
+    requests = spark.createDataFrame(
+        [(1, 500, D1, 9, 5, 1), (2, 500, D1, 9, 5, 1), (3, 500, D1, 9, 6, None), (4, 500, D1, 1, 7, 3)], REQUEST)
+    tables = []
+    for _ in range(2):
+        L.load_requested(spark, rows, requests, dims(spark), registry, f"{scratch}/facts", status)
+        tables.append(sorted(map(tuple, L.read_facts(spark, f"{scratch}/facts").collect()), key=repr))
+    assert tables[0] == tables[1]
+    severity = {(r[-2], r[-1]): r[-4] for r in tables[0]}
+    assert severity == {(1, 5): 1, (9, 5): 0, (1, 6): 0, (1, 7): 0} and len(tables[0]) == 16
+
+
+def test_a_scheduled_slice_registers_only_its_own_file(spark, scratch):
+    """The slice was delivered twice; its first submission is its file, and it follows the registry's largest id."""
+    registry = B.BatchRegistry(spark, f"{scratch}/registry")
+    registry.append(spark.createDataFrame([(70, 8, "OTHER", D1, 1, 5, "S0", dt.datetime(2024, 2, 1))], B.REGISTRY_SCHEMA))
+    rows = spark.createDataFrame([row(sub="S2"), row(sub="S1", seq=2)], ROW_SCHEMA)
+    L.load_report(spark, rows, dims(spark), registry, f"{scratch}/facts", B.StatusLog(spark, f"{scratch}/status"),
+                  files=B.submission_ids(rows).select(*B.FILE_KEYS))
+    assert {r["batch_id"] for r in L.read_facts(spark, f"{scratch}/facts").collect()} == {71}
+    assert sorted((r["batch_id"], r["submission_id"]) for r in registry.read().collect()) == [(70, "S0"), (71, "S1")]
+
+
 def test_reload_of_one_slice_keeps_its_period_neighbours(spark, scratch):
     first, registry, _ = load_once(spark, scratch, [row(), row(code=6, seq=2)])
     before = sorted(map(tuple, first.where("entity_code = 6").collect()), key=repr)

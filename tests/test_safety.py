@@ -7,6 +7,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from cuadre.operators.reconcile import normalize_cutoff
+from cuadre.plans import checks
 from cuadre.plans import load as L
 from cuadre.plans import loading_jobs as loading
 from cuadre.plans import reconciliation_jobs as recon
@@ -20,24 +21,38 @@ def facts(spark):
     return row
 
 
-def test_failed_metrics_leave_written_facts(spark, scratch, monkeypatch):
+def test_failed_metrics_are_no_empty_result(spark, scratch, monkeypatch):
     def broken(self):
         raise RuntimeError("metrics lost")
 
     monkeypatch.setattr(type(Observation("x")), "get", property(broken))
+    result = facts(spark).select("cutoff_date", F.lit("match").alias("status"), F.lit(dt.date(2025, 1, 15)).alias("validation_date"),
+                                 F.lit(101).cast("bigint").alias("check_id"))
+    with pytest.raises(RuntimeError, match="metrics lost"):
+        checks.store_results(result, f"{scratch}/results")
+    assert spark.read.parquet(f"{scratch}/results").count() == 3
+
+
+def test_a_load_that_stops_leaves_the_table_as_it_was(spark, scratch):
     path = f"{scratch}/facts"
-    requested = facts(spark).select("format_code", "cutoff_date", "entity_type", "entity_code")
-    with pytest.raises(RuntimeError):
-        L.replace_slices(spark, facts(spark), path, requested, staging=f"{scratch}/staging")
-    assert spark.read.parquet(path).count() == 3
+    L.replace_slices(spark, facts(spark), path, facts(spark))
+    failing = facts(spark).unionByName(facts(spark).withColumn("severity", F.raise_error(F.lit("executor lost")).cast("int")))
+    with pytest.raises(Exception, match="executor lost"):
+        L.replace_slices(spark, failing, path, facts(spark))
+    # Files without an entry for their slices are those of a run that stopped between its two writes.
+    facts(spark).withColumn("load_id", F.lit(2**62)).write.mode("append").partitionBy("load_id", *L.PERIOD_KEYS).parquet(f"{path}/facts")
+    assert L.read_facts(spark, path).count() == 3
+    L.replace_slices(spark, facts(spark).limit(1), path, facts(spark))
+    assert L.read_facts(spark, path).count() == 1
 
 
 def test_unreadable_fact_table_raises(spark, scratch):
     from pathlib import Path
 
-    Path(scratch, "part-0.parquet").write_text("not a parquet file")
+    Path(scratch, "slices").mkdir()
+    Path(scratch, "slices", "part-0.parquet").write_text("not a parquet file")
     with pytest.raises(Exception):
-        L.read_facts(spark, scratch)
+        L.read_facts(spark, scratch).collect()
     assert L.read_facts(spark, f"{scratch}/nothing-here").count() == 0
 
 
