@@ -28,6 +28,7 @@ from cuadre.operators.cells import (
     cast_wide_columns,
     wide_columns,
 )
+from cuadre.operators.deliveries import resubmission_changes as cell_changes
 from cuadre.operators.lookups import (
     Dimensions,
     lookup,
@@ -497,6 +498,11 @@ def resubmitted_files(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+def resubmission_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Captured cells that each resubmitted file changed, added or removed against the delivery before it."""
+    return cell_changes(_rows(spark, root))
+
+
 def duplicate_report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Delivered rows that occur more than once; equal submission id and row number mean equal rows."""
     return (

@@ -543,6 +543,23 @@ def pair_missing_extra(spark: SparkSession, root: str, check_id: int = CHECK_ID)
     )
 
 
+# --- loan vintages ---------------------------------------------------------------
+
+
+def vintage_arrears_curves(spark: SparkSession, root: str) -> DataFrame:
+    """Past-due share of each loan vintage as it ages, per report and product, beside its share one age earlier.
+
+    A vintage is written yyyymm; its age is the number of months from that month to the cut-off date.
+    """
+    months = 12 * F.year("fecha_corte") + F.month("fecha_corte") - 12 * F.floor(F.col("vintage") / 100) - F.col("vintage") % 100
+    cohort = ["report", "product_code", "vintage"]
+    ages = read_table(spark, root, "migrated_balances").groupBy(*cohort, months.cast("int").alias("months_on_book")).agg(
+        F.sum("principal").alias("principal"), F.coalesce(F.sum("past_due"), F.lit(0.0)).alias("past_due"), F.sum("loans").alias("loans"))
+    shares = ages.withColumn("past_due_share", F.when(F.col("principal") != 0, F.col("past_due") / F.col("principal")))
+    earlier = F.lag("past_due_share").over(Window.partitionBy(*cohort).orderBy("months_on_book"))
+    return shares.withColumn("previous_share", earlier)
+
+
 # --- extract quality ------------------------------------------------------------
 
 

@@ -49,6 +49,8 @@ JOB_SQL: dict[str, tuple[str | None, str]] = {
     "submission_ids": (None, "slice_submission_ids"),
     "duplicate_report_rows": (None, "repeated_report_rows"),
     "resubmitted_files": (None, "resubmitted_files"),
+    "resubmission_changes": ("cells", "resubmitted_cell_changes"),
+    "vintage_arrears_curves": (None, "vintage_past_due_by_age"),
     "registry_conflicts": (None, "registry_conflicts"),
     "unregistered_files": (None, "unregistered_files"),
     "dimension_gaps": (None, "format_version_gaps"),
