@@ -9,7 +9,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cuadre.llm import decontamination, language_model, line_duplicates, mixing, near_duplicates, pages, personal_data, quality, toxicity
+from cuadre.llm import (
+    decontamination, language_model, line_duplicates, manifest, mixing, near_duplicates, pages, personal_data, phrases, quality, toxicity, url_filter,
+)
+from cuadre.llm.tables import stored
+from cuadre.llm.url_filter import Rule
 from cuadre.sources.tables import read_table
 
 
@@ -75,3 +79,41 @@ def personal_data_spans(spark: SparkSession, root: str) -> DataFrame:
 def language_model_scores(spark: SparkSession, root: str) -> DataFrame:
     """Mean log-probability of the words of every document, under a model of the same corpus."""
     return language_model.score(read_table(spark, root, "documents"))
+
+
+# Sites and paths of the crawl that are settled by hand.
+SITE_RULES = [
+    Rule("net", "/", url_filter.BLOCK),
+    Rule("example.net", "/en/", url_filter.ALLOW),
+    Rule("example.com", "/de/", url_filter.BLOCK),
+    Rule("org", "/fr/", url_filter.ALLOW),
+]
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which site rule."""
+    return url_filter.judge(read_table(spark, root, "pages").select("page_id", "url"), SITE_RULES).select(
+        "row.page_id", "host", "path", "rule", "verdict")
+
+
+def dataset_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """The manifest of all documents, and a check that it finds documents whose line breaks were lost.
+
+    Half of the documents, by a checksum of their id, are checked as they would read without line breaks.
+    """
+    fields = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    damaged = F.when(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    # Texts are read once; only hashes go on.
+    hashed = stored(read_table(spark, root, "documents").select(
+        "doc_id", "source", manifest.record_digest(*fields, F.col("text")).alias("leaf"),
+        manifest.record_digest(*fields, damaged).alias("found")), "manifest-leaves")
+    proven = manifest.manifest(hashed, "source", "doc_id", "leaf")
+    return proven.select(
+        "row.doc_id", "row.leaf", "subroot", "root", F.sha2(manifest.siblings(F.col("path")), 256).alias("proof_sha256"),
+        manifest.folded(F.col("row.found"), F.col("path")).alias("folded_root"),
+    ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def phrase_collocations(spark: SparkSession, root: str) -> DataFrame:
+    """The strongest phrases of two to five words in each language, with the counts behind their scores."""
+    return phrases.collocations(read_table(spark, root, "documents"))
