@@ -82,10 +82,15 @@ def fitting_rule(url: Column, rules: list[Rule]) -> Column:
 
 def contexts(url: Column) -> Column:
     """For each character of the URL, the runs of 1 to ``ORDER`` + 1 characters that end with it."""
-    chars = F.split(lower_ascii(whole(url)), "")
-    runs = F.transform(chars, lambda c, i: F.transform(
-        F.sequence(F.lit(0), F.least(i, F.lit(ORDER))), lambda k: F.array_join(F.slice(chars, i - k + 1, k + 1), "")))
-    return F.when(F.length(whole(url)) > 0, F.flatten(runs)).otherwise(F.array().cast("array<string>"))
+
+    def runs(chars: Column) -> Column:
+        ending = F.transform(chars, lambda c, i: F.transform(
+            F.sequence(F.lit(0), F.least(i, F.lit(ORDER))), lambda k: F.array_join(F.slice(chars, i - k + 1, k + 1), "")))
+        return F.flatten(ending)
+
+    # As an element of an array the characters are split once, not once for every run.
+    chars = F.when(F.length(whole(url)) > 0, F.split(lower_ascii(whole(url)), "")).otherwise(F.array().cast("array<string>"))
+    return F.flatten(F.transform(F.array(chars), runs))
 
 
 def slot(run: Column) -> Column:
