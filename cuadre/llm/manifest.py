@@ -56,14 +56,16 @@ def placed(rows: DataFrame, tree: str, order: list[str]) -> DataFrame:
 
 def with_siblings(nodes: DataFrame) -> DataFrame:
     """Nodes of one level (tree, place, nodes, digest, ...) with the digests ``before`` and ``after`` them in their run, and ``parent`` on the first."""
-    w = Window.partitionBy("tree", F.floor(F.col("place") / BLOCK)).orderBy("place")
+    # Dealt by block on purpose: windows would also accept rows that an earlier join dealt by tree alone.
+    nodes = nodes.withColumn("block", F.floor(F.col("place") / BLOCK)).repartition("tree", "block")
+    w = Window.partitionBy("tree", "block").orderBy("place")
     slot = F.col("place") % RUN
     length = F.least(F.lit(RUN), F.col("nodes") - F.col("place") + slot)
     several = F.col("nodes") > 1
     lags = [F.when(slot >= k, F.lag("digest", k).over(w)) for k in range(RUN - 1, 0, -1)]
     leads = [F.when(slot + k < length, F.lead("digest", k).over(w)) for k in range(1, RUN)]
     linked = nodes.withColumns({"before": F.concat_ws("", *lags), "after": F.concat_ws("", *leads)})
-    return linked.withColumn("parent", F.when(several & (slot == 0), digest(F.col("digest"), F.col("after"))))
+    return linked.withColumn("parent", F.when(several & (slot == 0), digest(F.col("digest"), F.col("after")))).drop("block")
 
 
 def trees(nodes: DataFrame) -> tuple[DataFrame, DataFrame]:
