@@ -7,7 +7,7 @@ once, so phrases are counted length by length without looking any of them up.  C
 over the shards; the phrases one word longer are a phrase's extensions to the left and right.
 
 Frequent phrases have frequent parts.  So shards first report single words, then pairs of
-frequent words, and last phrases made of frequent pairs only.  Frequent parts reach the shards as a
+frequent words, then triples of frequent pairs, and last the phrases made of frequent triples only.  Frequent parts reach the shards as a
 bitmap of fixed size: it may let more through, never less, and the sums over all shards
 decide.
 
@@ -113,23 +113,22 @@ def left_extensions(ids: np.ndarray, longest: int) -> Iterator[tuple[int, np.nda
     it into the intervals of all phrases one word longer.
     """
     rows = np.arange(len(ids), dtype=np.int64)
-    order, phrase = rows, np.zeros(len(ids), np.int64)
+    order, phrase = rows.astype(np.int32), np.zeros(len(ids), np.int32)
     for length in range(1, longest + 1):
         before = order - 1 if length > 1 else order
-        word = ids[before].astype(np.int64)
         # The row breaks ties, which keeps the order of the words that follow.
-        step = np.sort((word << 32) | rows)
-        at, word = step & 0xFFFFFFFF, step >> 32
+        step = np.sort((ids[before].astype(np.int64) << 32) | rows)
+        at, word = (step & 0xFFFFFFFF).astype(np.int32), (step >> 32).astype(np.int32)
+        del step
         order, below = before[at], phrase[at]
-        inside = (word > 0) & (below >= 0)
         new = np.ones(len(ids), bool)
         new[1:] = (word[1:] != word[:-1]) | (below[1:] != below[:-1])
+        inside = (word > 0) & (below >= 0)
         starts = np.flatnonzero(new)
-        counts = np.diff(np.append(starts, len(ids)))
-        phrase = np.where(inside, np.cumsum(new), -1)
+        phrase = np.where(inside, np.cumsum(new, dtype=np.int32), np.int32(-1))
         if length > 1:
             found = inside[starts]
-            yield length, order[starts[found]], counts[found]
+            yield length, order[starts[found]], np.diff(np.append(starts, len(ids)))[found]
 
 
 def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
@@ -147,39 +146,54 @@ def _frequent_words(shard: dict, bitmap: np.ndarray) -> tuple[list[bytes], np.nd
     return words, hashes, np.append(np.where(keep[ids], ids, 0), 0)
 
 
-def _pair_counter(words_map) -> Callable:
-    """Counts of pairs of frequent words, by a hash of the pair."""
+def _hashes(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
+    """One hash for the ``length`` words from each position on."""
+    out = hashes[ids[at]]
+    for k in range(1, length):
+        out = mix64(out * np.uint64(0x9E3779B97F4A7C15) + hashes[ids[at + k]])
+    return out
+
+
+def _cut_rare_pairs(ids: np.ndarray, hashes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """The text with an end of a piece between any two words that are no frequent pair."""
+    at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+    rare = at[~_has(pairs, _hashes(hashes, ids, at, 2))]
+    ids = np.insert(ids, rare + 1, 0)
+    return ids[(ids != 0) | np.concatenate(([True], ids[:-1] != 0))]
+
+
+def _part_counter(words_map, pairs_map=None) -> Callable:
+    """Counts by hash: of pairs of frequent words, or of triples of frequent pairs."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        length = 3 if pairs_map else 2
         for batch in batches:
             for i in range(batch.num_rows):
                 _, hashes, ids = _frequent_words(batch.slice(i, 1).to_pylist()[0], words_map.value)
-                for _, at, n in left_extensions(ids, 2):
-                    pair = _pair_hashes(hashes, ids, at)
-                    yield pa.RecordBatch.from_arrays([pa.array(pair.view(np.int64)), pa.array(n, pa.int64())], ["pair", "n"])
+                if pairs_map:
+                    ids = _cut_rare_pairs(ids, hashes, pairs_map.value)
+                for found, at, n in left_extensions(ids, length):
+                    if found == length:
+                        part = _hashes(hashes, ids, at, length).view(np.int64)
+                        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(n, pa.int64())], ["part", "n"])
 
     return count
 
 
-def _pair_hashes(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """One hash for the word at each position and the word after it."""
-    return mix64(hashes[ids[at]] * np.uint64(0x9E3779B97F4A7C15) + hashes[ids[at + 1]])
-
-
-def _phrase_counter(words_map, pairs_map) -> Callable:
-    """Counts of phrases made of frequent pairs only, by their text."""
+def _phrase_counter(words_map, pairs_map, triples_map) -> Callable:
+    """Counts of phrases made of frequent triples only, and of frequent pairs, by their text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for i in range(batch.num_rows):
                 shard = batch.slice(i, 1).to_pylist()[0]
                 words, hashes, ids = _frequent_words(shard, words_map.value)
-                at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
-                rare = at[~_has(pairs_map.value, _pair_hashes(hashes, ids, at))]
-                ids = np.insert(ids, rare + 1, 0)
-                ids = ids[(ids != 0) | np.concatenate(([True], ids[:-1] != 0))]
+                ids = _cut_rare_pairs(ids, hashes, pairs_map.value)
                 text = pa.array([b"", *words], pa.binary())
                 for length, at, n in left_extensions(ids, LONGEST):
+                    for k in range(length - 2):
+                        frequent = _has(triples_map.value, _hashes(hashes, ids, at + k, 3))
+                        at, n = at[frequent], n[frequent]
                     phrase = pc.binary_join_element_wise(*[text.take(pa.array(ids[at + k])) for k in range(length)], b" ")
                     yield pa.RecordBatch.from_arrays(
                         [pa.array([shard["lang"]] * len(at), pa.string()), phrase, pa.array(np.full(len(at), length, np.int32)), pa.array(n, pa.int64())],
@@ -216,9 +230,14 @@ def frequent_phrases(docs: DataFrame, shard_words: int = SHARD_WORDS) -> tuple[D
     frequent = words.where(F.col("a") >= MIN_COUNT)
     words_map = _bitmap(spark, frequent.select(F.xxhash64(F.concat_ws(" ", "lang", "phrase"))))
     text = shards.select("lang", "words", "ids")
-    pairs = text.mapInArrow(_pair_counter(words_map), "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
-    pairs_map = _bitmap(spark, pairs.where(F.col("n") >= MIN_COUNT).select("pair"))
-    counted = text.mapInArrow(_phrase_counter(words_map, pairs_map), "lang string, phrase binary, width int, n bigint")
+
+    def frequent_parts(*maps):
+        counts = text.mapInArrow(_part_counter(*maps), "part bigint, n bigint").groupBy("part").agg(F.sum("n").alias("n"))
+        return _bitmap(spark, counts.where(F.col("n") >= MIN_COUNT).select("part"))
+
+    pairs_map = frequent_parts(words_map)
+    triples_map = frequent_parts(words_map, pairs_map)
+    counted = text.mapInArrow(_phrase_counter(words_map, pairs_map, triples_map), "lang string, phrase binary, width int, n bigint")
     phrases = counted.groupBy("lang", "phrase", "width").agg(F.sum("n").alias("a")).where(F.col("a") >= MIN_COUNT)
     return words, stored(phrases.withColumn("phrase", F.col("phrase").cast("string")), "phrase-candidates")
 
