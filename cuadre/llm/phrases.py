@@ -1,6 +1,6 @@
 """Phrases whose words occur together far more often than by chance.
 
-The corpus is cut into shards of some million words.  Each shard holds its words as numbers and is
+The corpus is cut into shards of about a million words.  Each shard holds its words as numbers and is
 indexed by the Burrows-Wheeler transform: positions in the order of the words that follow,
 and for each the word before it.  One step extends every phrase of the shard to the left at
 once, so phrases are counted length by length without looking any of them up.  Counts are summed
@@ -38,7 +38,7 @@ MIN_COUNT, LONGEST, REPORTED = 100, 5, 2000
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 
 # Words of a shard, and bytes that are turned into words at a time.
-SHARD_WORDS, SLICE = 2_000_000, 4_000_000
+SHARD_WORDS, SLICE = 1_000_000, 2_000_000
 
 # Bits of the bitmap of frequent parts.
 BITS = 2**26

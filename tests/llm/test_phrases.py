@@ -48,7 +48,7 @@ def corpus():
     return [(i // 2, [None, "en", "fr", "und", ""][i % 5], t, "clash") for i, t in enumerate(texts)]
 
 
-@pytest.mark.parametrize("shard_words", [50, 2_000_000])
+@pytest.mark.parametrize("shard_words", [50, 1_000_000])
 def test_phrases_equal_a_plain_count(spark, monkeypatch, shard_words):
     monkeypatch.setattr(phrases, "MIN_COUNT", 4)
     monkeypatch.setattr(phrases, "REPORTED", 40)
