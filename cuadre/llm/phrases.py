@@ -1,6 +1,6 @@
 """Phrases whose words occur together far more often than by chance.
 
-The corpus is cut into shards of about a million words.  Each shard holds its words as numbers and is
+The corpus is cut into shards of about half a million words.  Each shard holds its words as numbers and is
 indexed by the Burrows-Wheeler transform: positions in the order of the words that follow,
 and for each the word before it.  One step extends every phrase of the shard to the left at
 once, so phrases are counted length by length without looking any of them up.  Counts are summed
@@ -37,8 +37,8 @@ MIN_COUNT, LONGEST, REPORTED = 100, 5, 2000
 # Characters that end a piece of text. No phrase crosses them.
 PIECE_ENDS = b".,;:!?\n\v\f\r"
 
-# Words of a shard, and bytes that are turned into words at a time.
-SHARD_WORDS, SLICE = 1_000_000, 2_000_000
+# Words of a shard, and documents and bytes that are turned into words at a time.
+SHARD_WORDS, ROWS, SLICE = 500_000, 500, 1_000_000
 
 # Bits of the bitmap of frequent parts.
 BITS = 2**26
@@ -84,7 +84,7 @@ def _shard_maker(shard_words: int) -> Callable:
 
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         open_shards: dict[str, _Shard] = defaultdict(_Shard)
-        for batch in batches:
+        for batch in (b.slice(i, ROWS) for b in batches for i in range(0, b.num_rows, ROWS)):
             langs = batch.column("lang")
             for lang in pc.unique(langs).to_pylist():
                 texts = batch.column("text").filter(pc.equal(langs, lang)).drop_null().cast(pa.binary()).to_pylist()
@@ -131,9 +131,17 @@ def left_extensions(ids: np.ndarray, longest: int) -> Iterator[tuple[int, np.nda
             yield length, order[starts[found]], np.diff(np.append(starts, len(ids)))[found]
 
 
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Shards one by one. Freed memory goes back to the system, as the executor shares it."""
+    for batch in batches:
+        for i in range(batch.num_rows):
+            yield batch.slice(i, 1).to_pylist()[0]
+            pa.default_memory_pool().release_unused()
+
+
 def _has(bitmap: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes & np.uint64(BITS - 1)
-    return (bitmap[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+    at = (hashes & np.uint64(BITS - 1)).astype(np.uint32)
+    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
 
 
 def _frequent_words(shard: dict, bitmap: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
@@ -143,7 +151,7 @@ def _frequent_words(shard: dict, bitmap: np.ndarray) -> tuple[list[bytes], np.nd
     keep = _has(bitmap, hashes)
     keep[0] = False
     ids = np.frombuffer(shard["ids"], np.int32)
-    return words, hashes, np.append(np.where(keep[ids], ids, 0), 0)
+    return words, hashes, np.append(np.where(keep[ids], ids, np.int32(0)), np.int32(0))
 
 
 def _hashes(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) -> np.ndarray:
@@ -156,9 +164,9 @@ def _hashes(hashes: np.ndarray, ids: np.ndarray, at: np.ndarray, length: int) ->
 
 def _cut_rare_pairs(ids: np.ndarray, hashes: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """The text with an end of a piece between any two words that are no frequent pair."""
-    at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0))
+    at = np.flatnonzero((ids[:-1] > 0) & (ids[1:] > 0)).astype(np.int32)
     rare = at[~_has(pairs, _hashes(hashes, ids, at, 2))]
-    ids = np.insert(ids, rare + 1, 0)
+    ids = np.insert(ids, rare + 1, np.int32(0))
     return ids[(ids != 0) | np.concatenate(([True], ids[:-1] != 0))]
 
 
@@ -167,15 +175,14 @@ def _part_counter(words_map, pairs_map=None) -> Callable:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         length = 3 if pairs_map else 2
-        for batch in batches:
-            for i in range(batch.num_rows):
-                _, hashes, ids = _frequent_words(batch.slice(i, 1).to_pylist()[0], words_map.value)
-                if pairs_map:
-                    ids = _cut_rare_pairs(ids, hashes, pairs_map.value)
-                for found, at, n in left_extensions(ids, length):
-                    if found == length:
-                        part = _hashes(hashes, ids, at, length).view(np.int64)
-                        yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(n, pa.int64())], ["part", "n"])
+        for shard in _rows(batches):
+            _, hashes, ids = _frequent_words(shard, words_map.value)
+            if pairs_map:
+                ids = _cut_rare_pairs(ids, hashes, pairs_map.value)
+            for found, at, n in left_extensions(ids, length):
+                if found == length:
+                    part = _hashes(hashes, ids, at, length).view(np.int64)
+                    yield pa.RecordBatch.from_arrays([pa.array(part), pa.array(n, pa.int64())], ["part", "n"])
 
     return count
 
@@ -184,20 +191,18 @@ def _phrase_counter(words_map, pairs_map, triples_map) -> Callable:
     """Counts of phrases made of frequent triples only, and of frequent pairs, by their text."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                shard = batch.slice(i, 1).to_pylist()[0]
-                words, hashes, ids = _frequent_words(shard, words_map.value)
-                ids = _cut_rare_pairs(ids, hashes, pairs_map.value)
-                text = pa.array([b"", *words], pa.binary())
-                for length, at, n in left_extensions(ids, LONGEST):
-                    for k in range(length - 2):
-                        frequent = _has(triples_map.value, _hashes(hashes, ids, at + k, 3))
-                        at, n = at[frequent], n[frequent]
-                    phrase = pc.binary_join_element_wise(*[text.take(pa.array(ids[at + k])) for k in range(length)], b" ")
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([shard["lang"]] * len(at), pa.string()), phrase, pa.array(np.full(len(at), length, np.int32)), pa.array(n, pa.int64())],
-                        ["lang", "phrase", "width", "n"])
+        for shard in _rows(batches):
+            words, hashes, ids = _frequent_words(shard, words_map.value)
+            ids = _cut_rare_pairs(ids, hashes, pairs_map.value)
+            text = pa.array([b"", *words], pa.binary())
+            for length, at, n in left_extensions(ids, LONGEST):
+                for k in range(length - 2):
+                    frequent = _has(triples_map.value, _hashes(hashes, ids, at + k, 3))
+                    at, n = at[frequent], n[frequent]
+                phrase = pc.binary_join_element_wise(*[text.take(pa.array(ids[at + k])) for k in range(length)], b" ")
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([shard["lang"]] * len(at), pa.string()), phrase, pa.array(np.full(len(at), length, np.int32)), pa.array(n, pa.int64())],
+                    ["lang", "phrase", "width", "n"])
 
     return count
 
