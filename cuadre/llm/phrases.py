@@ -244,8 +244,10 @@ def frequent_phrases(docs: DataFrame, shard_words: int = SHARD_WORDS) -> tuple[D
     triples_map = frequent_parts(words_map, pairs_map)
     counted = text.mapInArrow(_phrase_counter(words_map, pairs_map, triples_map), "lang string, phrase binary, width int, n bigint")
     phrases = counted.groupBy("lang", "phrase", "width").agg(F.sum("n").alias("a")).where(F.col("a") >= MIN_COUNT)
-    return words, stored(phrases.withColumn("phrase", F.col("phrase").cast("string")), "phrase-candidates")
-
+    found = stored(phrases.withColumn("phrase", F.col("phrase").cast("string")), "phrase-candidates")
+    for bitmap in (words_map, pairs_map, triples_map):
+        bitmap.destroy()  # the result is written; executors need not keep them
+    return words, found
 
 
 def scored(words: DataFrame, phrases: DataFrame) -> DataFrame:
