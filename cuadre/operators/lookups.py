@@ -1,10 +1,7 @@
 """Dimension lookups, including effective-dated ones.
 
-Every dimension of the report model is small next to the cells, so lookups
-broadcast it and the cells never shuffle.  A broadcast is only planned after
-the dimension's size is checked; past the bound the same join runs as a
-shuffle join, which adaptive execution may still turn into a broadcast when
-the runtime size allows it.
+Dimensions are usually small next to the cells. Every lookup is a plain join, so
+Spark broadcasts a dimension where its size allows and shuffles otherwise.
 
 Effective-dated lookups match the version valid on the cut-off date, both
 bounds inclusive.  A NULL bound never matches, and overlapping versions
@@ -75,9 +72,8 @@ class Dimensions:
         unit_lines: DataFrame,
         unit_column_types: DataFrame,
         cell_types: DataFrame,
-        broadcast: bool = True,
     ) -> "Dimensions":
-        """Dimensions from the model's tables, renamed and (size permitting) broadcast."""
+        """Dimensions from the model's tables, renamed so that they never clash."""
 
         def dated(df, cols, prefix):
             return df.select(
@@ -86,7 +82,7 @@ class Dimensions:
                 F.col("valid_to").alias(f"{prefix}_to"),
             )
 
-        dims = cls(
+        return cls(
             formats=dated(format_versions, {"format_id": "format_id", "format_code": "f_format_code"}, "f"),
             entities=entities.select(
                 "entity_id", F.col("entity_type").alias("e_entity_type"), F.col("entity_code").alias("e_entity_code")
@@ -105,12 +101,9 @@ class Dimensions:
             ),
             types=cell_types.select(F.col("type_id").alias("ct_type_id"), "type_name"),
         )
-        if broadcast:
-            dims = cls(*[d for d in dims.__dict__.values()])
-        return dims
 
     @classmethod
-    def read(cls, spark: SparkSession, root: str, broadcast: bool = True) -> "Dimensions":
+    def read(cls, spark: SparkSession, root: str) -> "Dimensions":
         """The seven dimension tables of a warehouse folder."""
         names = (
             "format_versions",
@@ -121,7 +114,7 @@ class Dimensions:
             "unit_column_types",
             "cell_types",
         )
-        return cls.from_frames(*[read_table(spark, root, n) for n in names], broadcast=broadcast)
+        return cls.from_frames(*[read_table(spark, root, n) for n in names])
 
 
 def resolve_format(cells: DataFrame, dims: Dimensions, how: str = "inner") -> DataFrame:

@@ -12,8 +12,7 @@ A stream of wide report rows is processed micro-batch by micro-batch with
    slice, so late rows and resubmitted files end in the same facts a single
    load of everything gives, whatever the batch boundaries.
 
-Reading the arrived rows of the touched slices prunes by cut-off date, so a
-batch reads only the periods it touches.  The stream's checkpoint lets a
+The stream's checkpoint lets a
 stopped query restart from the last committed batch.
 """
 
