@@ -228,7 +228,8 @@ def frequent_phrases(docs: DataFrame, shard_words: int = SHARD_WORDS) -> tuple[D
     """
     spark = docs.sparkSession
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text")
-    shards = stored(texts.mapInArrow(_shard_maker(shard_words), SHARD), "phrase-shards")
+    # A row holds megabytes. By default Parquet gathers a hundred rows in a page, which is then unpacked as a whole.
+    shards = stored(texts.mapInArrow(_shard_maker(shard_words), SHARD), "phrase-shards", **{"parquet.page.size.row.check.min": 1})
     each = F.explode(F.arrays_zip(F.split(F.col("words").cast("string"), " ").alias("phrase"), F.col("counts").alias("a")))
     words = stored(shards.where(F.size("counts") > 0).select("lang", each.alias("w")).select("lang", "w.phrase", "w.a").groupBy("lang", "phrase").agg(
         F.sum("a").alias("a")), "phrase-words")
