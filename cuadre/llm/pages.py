@@ -10,12 +10,15 @@ their id, whose own markup labels them: what lies in their ``article`` or ``main
 and in no element named as something else is content.
 
 Defined results: null and empty pages give an empty text; text outside any element belongs
-to the page itself; unclosed and stray tags are tolerated; a tag that the page's end cuts off is dropped, any other ``<`` is text; a page without any element is all text; repeated rows each get their own text.
+to the page itself; unclosed and stray tags are tolerated; a tag that the page's end cuts off is dropped, any
+other ``<`` is text; formulas are text; a page without any element is all text; very long pages take time in
+proportion; repeated rows each get their own text; other columns are not read.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html import unescape
 
@@ -29,18 +32,27 @@ from cuadre.llm.toxicity import logistic
 
 MAX_TRAIN = 400
 
-TAG = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
+# A tag ends at the first > outside quotes or, where a quote is never closed, at the first > of all.
+TAG = re.compile(r"<!--|<(/?)([a-zA-Z][^\s/<>]*+)(?:((?:[^<>\"']++|\"[^\"]*+\"|'[^']*+')*+)>|([^<>]*+)>)|<[!?][^>]*>")
 TAG_START = re.compile(r"<[a-zA-Z/!?]")
-NAMES = re.compile(r"\b(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
+NAMES = re.compile(r"(?<![\w-])(?:class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+))", re.I)
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
-HIDDEN = frozenset("script style noscript template svg iframe object canvas math select textarea title".split())
-INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-# Elements and words in class, id and role that name something other than the article.
+HIDDEN = frozenset("script style noscript template svg iframe object canvas select textarea title annotation annotation-xml".split())
+RAW = frozenset(("script", "style", "textarea", "title"))  # without an end tag they last until the page's end
+SELF_CLOSED = re.compile(r"(?:^|[\s\"'])/$")
+INLINE = frozenset("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr "
+    "math mfrac mi mn mo mover mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext mtr munder munderover semantics".split())
+FLOWING = INLINE | HIDDEN | VOID - {"hr"}  # their tags do not end a block of text
+# Elements, and names in class, id and role, of something other than the article. A name may add where
+# the part stands or what it holds ("site-footer"), but no other word: "market-share" names no share buttons.
 ASIDE_TAGS = frozenset("nav header footer aside form button menu dialog".split())
 ASIDE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies disqus footer form "
     "header login masthead menu modal nav navbar navigation newsletter notice notices pagination popup promo promoted related reply replies "
     "respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split())
+PLACE_WORDS = frozenset(
+    "area article bar block body bottom box button buttons container content entry global group inner item items left link links list main outer "
+    "page panel post primary right secondary section site slot text top unit wrapper".split())
 MAIN_TAGS = frozenset(("article", "main"))
 WHOLE = frozenset(("html", "body", "article", "main"))
 
@@ -55,10 +67,27 @@ class Node:
     blocks: list[int] = field(default_factory=list)
 
 
+def names_other_part(names: str) -> bool:
+    """Whether one of the names, separated by white space, is that of a part beside the article."""
+    for name in names.lower().split():
+        parts = set(re.split(r"[^a-z]+", name)) - {""}
+        if parts & ASIDE_WORDS and parts <= ASIDE_WORDS | PLACE_WORDS:
+            return True
+    return False
+
+
 def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
     """Elements, parents first, and the blocks of text with the element that each begins in."""
     nodes, open_, blocks = [Node("", -1)], [0], []
     at, parts, owner = 0, [], 0
+    last, endless = html.rfind(">") + 1, set()  # no tag ends after ``last``; hidden elements known to have no end tag
+
+    count: Counter[str] = Counter()  # open elements of each name
+
+    def close(k: int):
+        """Close the open elements from the k-th on."""
+        count.subtract(nodes[n].tag for n in open_[k:])
+        del open_[k:]
 
     def end_block():
         nonlocal parts
@@ -78,35 +107,46 @@ def parse(html: str) -> tuple[list[Node], list[tuple[int, str]]]:
             if any(nodes[k].tag == "a" for k in open_[-4:]):
                 nodes[owner].linked += n
 
-    while m := TAG.search(html, at):
+    while m := TAG.search(html, at, last):
         take(html[at : m.start()])
         at, tag = m.end(), (m[2] or "").lower()
+        if m[0] == "<!--":
+            end = html.find("-->", m.start() + 2)
+            at = end + 3 if end >= 0 else len(html)
         if not tag:
             continue
-        if tag not in INLINE:
+        attributes = m[3] or m[4] or ""
+        if tag not in FLOWING:
             end_block()
         if tag == "br":
             take(" ")
         if m[1]:
-            for k in range(len(open_) - 1, 0, -1):
+            for k in range(len(open_) - 1, 0, -1) if count[tag] else ():
                 if nodes[open_[k]].tag == tag:
-                    del open_[k:]
+                    close(k)
                     break
                 if tag in INLINE and nodes[open_[k]].tag not in INLINE:
                     break  # a stray end tag of an inline element closes no block
         elif tag in HIDDEN:
+            if tag in endless or SELF_CLOSED.search(attributes):
+                continue
             end = re.compile(rf"</{re.escape(tag)}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+            if end:
+                at = end.end()
+            elif tag in RAW:
+                at = len(html)
+            else:
+                endless.add(tag)
         elif tag not in VOID:
             if tag not in INLINE:
                 while nodes[open_[-1]].tag in INLINE or nodes[open_[-1]].tag == "p" or nodes[open_[-1]].tag == tag in ("li", "dt", "dd", "td", "tr"):
-                    open_.pop()
-            words = " ".join(a or b or c for a, b, c in NAMES.findall(m[3])).lower() if m[3] else ""
+                    close(-1)
             aside = nodes[open_[-1]].aside or tag in ASIDE_TAGS
-            if words and tag not in WHOLE:  # a body of class "with-sidebar" is no sidebar
-                aside = aside or not ASIDE_WORDS.isdisjoint(re.split(r"[^a-z]+", words))
+            if attributes and not aside and tag not in WHOLE:
+                aside = names_other_part(" ".join(a or b or c for a, b, c in NAMES.findall(attributes)))
             nodes.append(Node(tag, open_[-1], aside))
             open_.append(len(nodes) - 1)
+            count[tag] += 1
     cut = TAG_START.search(html, max(at, html.rfind(">") + 1))
     take(html[at : cut.start()] if cut else html[at:])
     end_block()

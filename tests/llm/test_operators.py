@@ -2,6 +2,7 @@
 
 import random
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -133,6 +134,19 @@ def test_signs_after_the_last_tag_are_text():
     assert {html: "".join(t for _, t in pages.parse(html)[1]) for html in ends} == ends
 
 
+def test_article_blocks_stay_whole():
+    html = ("<body><article><p class='market-share'>Shares rose by <math><mi>x</mi></math> points<script>1 < 2</script> this year.</p><svg/>"
+            "<section class=related-work><p>Earlier work.</p></section><div class='site-footer'>Imprint</div><p>The end.</p></article></body>")
+    assert pages.UNTRAINED.text(html) == "Shares rose by x points this year.\n\nEarlier work.\n\nThe end."
+
+
+@pytest.mark.parametrize("piece", ['<a href="x>y ', "<a b='\"<c> ", "<div>x", "</p>", "<svg><p>x", "<!", "<b>x"])
+def test_long_malformed_pages_take_little_time(piece):
+    begin = time.process_time()
+    pages.parse("<div>" * 50_000 + piece * (1_000_000 // len(piece)))
+    assert time.process_time() - begin < 10
+
+
 def test_language_model_prefers_familiar_order(spark, empty):
     df = spark.createDataFrame([(i, "the cat sat on the mat and the dog ran to the barn " * 20) for i in range(40)], "doc_id bigint, text string")
     tests = df.unionAll(spark.createDataFrame([(100, "mat the the on sat cat barn to dog the ran and " * 20), (101, None)], df.schema))
