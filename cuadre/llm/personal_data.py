@@ -11,11 +11,13 @@ Only DataFrame functions touch the texts. Spans are in code points, end exclusiv
 
 Defined results: null and empty texts hold nothing; repeated rows each get their own
 result; without any candidate the classifier accepts none; other columns are not read.
+Long texts with very many matches take time nearly in proportion.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +37,7 @@ CONTEXT = "call phone tel mobile fax email mail contact ip host card account iba
 KNOWN_PREFIX = r"^(\+|00|4[0-9]{3}|5[1-5]|sk|ghp|AKIA|eyJ)"  # dialling codes, card issuers, access keys
 KNOWN_ENDING = r"\.(com|org|net|edu|gov|io|de|fr|es)$"
 THRESHOLD = 0.5
+PIECE = 200  # code points
 
 
 def _digits(match: Column) -> Column:
@@ -57,20 +60,48 @@ def _valid(kind: str, match: Column) -> Column:
     return F.lit(True)
 
 
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used, also within other lambdas."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _running(values: Column, join: Callable[[Column, Column], Column]) -> Column:
+    """For each element the join of all up to it. Spans that are joined double in each step, so n elements take n log n time."""
+    steps = lambda v: F.filter(F.array(*[F.lit(2**k) for k in range(31)]), lambda d: d < F.size(v))
+    step = lambda done, d: F.transform(done, lambda x, i: F.when(i >= d, join(x, F.get(done, i - d))).otherwise(x))
+    return _let(values, lambda v: F.aggregate(steps(v), v, step))
+
+
 def _matches(text: Column, pattern: str, may_match: Column) -> Column:
     """All matches in order, as structs (start, end, match)."""
     none = F.array().cast("array<struct<start:int,end:int,match:string>>")
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)  # the text before, between and after the matches
-    start = F.struct(F.lit(0).alias("at"), none.alias("spans"))
 
-    def step(state: Column, x: Column) -> Column:
-        begin = state["at"] + F.length(x["gap"])
-        end = begin + F.length(x["match"])
-        return F.struct(end.alias("at"), F.array_append(state["spans"], F.struct(begin.alias("start"), end.alias("end"), x["match"].alias("match"))).alias("spans"))
+    def spans(found: Column) -> Column:
+        lengths = F.zip_with(found, F.slice(gaps, F.lit(1), F.size(found)), lambda m, gap: F.length(m) + F.length(gap))
+        ends = _running(lengths, lambda a, b: a + b)
+        return F.zip_with(found, ends, lambda m, end: F.struct((end - F.length(m)).alias("start"), end.alias("end"), m.alias("match")))
+
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    return F.when(may_match, _let(found, lambda f: F.when(F.size(f) > 0, spans(f)).otherwise(none))).otherwise(none)
+
+
+def _apart(spans: Column, fixed: Column) -> Column:
+    """The spans that overlap no fixed one."""
+    far = 2**31 - 1
+    # All spans in order of their start. A span meets a fixed one if one that starts no later ends after its start, or the next one starts before its end.
+    both = F.array_sort(F.concat(
+        F.transform(fixed, lambda s: F.struct(s["start"].alias("start"), F.lit(0).alias("free"), s["end"].alias("end"), F.lit("").alias("match"))),
+        F.transform(spans, lambda s: F.struct(s["start"].alias("start"), F.lit(1).alias("free"), s["end"].alias("end"), s["match"].alias("match")))))
+
+    def clear(every: Column) -> Column:
+        reached = _running(F.transform(every, lambda s: F.when(s["free"] == 0, s["end"]).otherwise(0)), F.greatest)
+        following = F.reverse(_running(F.reverse(F.transform(every, lambda s: F.when(s["free"] == 0, s["start"]).otherwise(far))), F.least))
+        marked = F.arrays_zip(every.alias("s"), reached.alias("reached"), following.alias("following"))
+        free = F.filter(marked, lambda m: (m["s"]["free"] == 1) & (m["reached"] <= m["s"]["start"]) & (m["following"] >= m["s"]["end"]))
+        return F.transform(free, lambda m: F.struct(m["s"]["start"].alias("start"), m["s"]["end"].alias("end"), m["s"]["match"].alias("match")))
 
-    pairs = F.arrays_zip(found.alias("match"), F.slice(gaps, F.lit(1), F.size(found)).alias("gap"))
-    return F.when(may_match & (F.size(found) > 0), F.aggregate(pairs, start, step, lambda s: s["spans"])).otherwise(none)
+    return F.when((F.size(fixed) == 0) | (F.size(spans) == 0), spans).otherwise(_let(both, clear))
 
 
 def with_base_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -87,20 +118,24 @@ def with_base_spans(docs: DataFrame, id_col: str, text_col: str) -> DataFrame:
     return df.select("id", "text", *map(checked, where))
 
 
-def _described(text: Column, s: Column) -> dict[str, Column]:
-    """Features and votes of a candidate span. A vote is 1 (personal), 0 (not) or -1 (none)."""
+def _described(pieces: Column, s: Column) -> dict[str, Column]:
+    """Features and votes of a candidate span in a text cut into pieces. A vote is 1 (personal), 0 (not) or -1 (none)."""
     m = s["match"]
-    before = F.lower(F.regexp_extract(F.substr(text, F.greatest(s["start"] - 24, F.lit(0)) + 1, F.least(s["start"], F.lit(24))), r"([A-Za-z]+)[^A-Za-z]*$", 1))
+    piece = F.floor(s["start"] / PIECE).cast("int")
+    around = F.concat(F.when(piece > 0, F.get(pieces, piece - 1)).otherwise(""), F.coalesce(F.get(pieces, piece), F.lit("")))
+    at = s["start"] - F.greatest(piece - 1, F.lit(0)) * PIECE  # the span's start in the two pieces
+    before = F.lower(F.regexp_extract(F.substr(around, F.greatest(at - 24, F.lit(0)) + 1, F.least(at, F.lit(24))), r"([A-Za-z]+)[^A-Za-z]*$", 1))
+    named = F.array_contains(F.split(F.lit(CONTEXT), " "), before)
     digits, size = F.length(_digits(m)), F.length(m)
     vote = lambda yes, no: F.when(yes, 1).when(no, 0).otherwise(-1)
     return {
         "v_shape": vote((digits >= 7) | m.rlike(r"@.+\."), digits <= 4),
         "v_known": vote(m.rlike(KNOWN_PREFIX) & (digits >= 7) | m.rlike(KNOWN_ENDING), size <= 4),
-        "v_context": vote(F.array_contains(F.split(F.lit(CONTEXT), " "), before), F.lit(False)),
+        "v_context": vote(named, ~named),
         "v_mixed": vote((size >= 16) & (digits >= 4), size < 8),
         "f_size": F.least(F.floor(F.log2(size.cast("double"))), F.lit(6)).cast("int"),
         "f_digits": F.least(F.floor(4 * digits / size), F.lit(4)).cast("int"),
-        "f_before": F.when(F.array_contains(F.split(F.lit(CONTEXT), " "), before), 1).otherwise(0),
+        "f_before": F.when(named, 1).otherwise(0),
     }
 
 
@@ -108,8 +143,10 @@ def _candidates(spans: DataFrame) -> DataFrame:
     """Adds ``candidate``: described spans that overlap no fixed one."""
     fixed = F.concat(*[F.col(k) for k in KINDS[:-1]])
     t = F.col("text")
-    free = F.filter(_matches(t, CANDIDATE, t.rlike("[0-9@]")), lambda s: ~F.exists(fixed, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"])))
-    return spans.withColumn("candidate", F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), *[c.alias(n) for n, c in _described(t, s).items()])))
+    free = _let(_matches(t, CANDIDATE, t.rlike("[0-9@]")), lambda found: _let(fixed, lambda f: _apart(found, f)))
+    pieces = F.regexp_extract_all(t, F.lit(f"(?s).{{1,{PIECE}}}"), F.lit(0))  # a place in a long text is found from its piece's start
+    described = lambda p: F.transform(free, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), *[c.alias(n) for n, c in _described(p, s).items()]))
+    return spans.withColumn("candidate", _let(pieces, described))
 
 
 def reliabilities(patterns: dict[tuple[int, ...], int], rounds: int = 50) -> dict[tuple[int, ...], float]:

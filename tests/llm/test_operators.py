@@ -108,6 +108,33 @@ def test_personal_data_matches_plain_patterns(docs, empty):
     assert personal_data.find(empty).count() == 0
 
 
+def plain_spans(text: str) -> dict[str, list[tuple[int, int]]]:
+    """Checked matches of each fixed kind, by direct search."""
+    def luhn(digits: str) -> bool:
+        return sum(int(d) if i % 2 == 0 else sum(divmod(2 * int(d), 10)) for i, d in enumerate(reversed(digits))) % 10 == 0
+
+    digits = lambda m: re.sub("[^0-9]", "", m)
+    kinds = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m.split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 16 <= len(digits(m)) <= 19 and luhn(digits(m))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 8 <= len(digits(m)) <= 15),
+    }
+    return {k: [m.span() for m in re.finditer(p, text) if ok(m.group())] for k, (p, ok) in kinds.items()}
+
+
+def test_personal_data_matches_direct_search(spark):
+    # Made-up addresses and numbers, whole and broken, between letters of one to four bytes.
+    rng = random.Random(9)
+    parts = ["a.b@c.example", "x@y", "@", "10.0.0.1", "256.1.1.1", "1.2.3.4.5", "4111 1111 1111 1111", "4111-1111-1111-1112", "+1 (555) 010-9999", "+44", "é", "😀", "call", " ", " ", "\n", "7", "."]
+    texts = ["".join(rng.choices(parts, k=rng.randrange(40))) for _ in range(400)] + [" ".join(f"{i} 10.0.0.{i % 300}" for i in range(5000))]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id int, text string")
+    for r in personal_data.find(df).collect():
+        assert {k: [tuple(s) for s in r[k]] for k in personal_data.KINDS[:-1]} == plain_spans(texts[r["doc_id"]])
+        fixed = [s for k in personal_data.KINDS[:-1] for s in r[k]]
+        assert len(fixed) > 1000 or not any(a["start"] < b["end"] and b["start"] < a["end"] for a in r["other"] for b in fixed)
+
+
 def test_toxic_words_are_learned(spark):
     plain = [" ".join(words(i, 60) + ["common", "words"]) for i in range(60)]
     bad = [t + " horrid nastyword" for t in plain[:40]]
