@@ -1,7 +1,7 @@
-"""Successive deliveries of the same file, compared cell by cell.
+"""Deliveries of report files: what a resubmission changed, and which periods are missing.
 
 An entity may send its reports of one cut-off date again.  Each submission is compared
-with the one before it.
+with the one before it.  An entity may also stop sending a format; its gaps are listed.
 """
 
 from __future__ import annotations
@@ -51,3 +51,30 @@ def resubmission_changes(rows: DataFrame) -> DataFrame:
         *keys, F.explode(F.filter(cells, lambda c: ~c["old_value"].eqNullSafe(c["new_value"]))).alias("c"))
     change = F.when(F.col("c.old_value").isNull(), "added").when(F.col("c.new_value").isNull(), "removed").otherwise("changed")
     return differing.select(*keys, "c.column_no", change.alias("change"), "c.old_value", "c.new_value")
+
+
+def missed_periods(rows: DataFrame) -> DataFrame:
+    """Runs of periods that a series missed after its first delivery.
+
+    A series is one entity's reports of one format.  The calendar is every date that anyone
+    delivered; it has one row a date, however large the table is.  Gaps are read off between
+    neighbouring deliveries, so the missing periods themselves are never generated.
+    """
+    series = ("format_code", "entity_type", "entity_code")
+    dated = rows.where(F.col("cutoff_date").isNotNull())
+    by_date = Window.orderBy("cutoff_date")
+    everything = by_date.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    calendar = dated.select("cutoff_date").distinct().select(
+        "cutoff_date", F.row_number().over(by_date).alias("at"),
+        F.lag("cutoff_date").over(by_date).alias("before"), F.lead("cutoff_date").over(by_date).alias("after"),
+        F.max("cutoff_date").over(everything).alias("last"), F.count(F.lit(1)).over(everything).alias("dates"))
+    order = Window.partitionBy(*series).orderBy("cutoff_date")
+    delivered = dated.select(*series, "cutoff_date").distinct().join(calendar, "cutoff_date")
+    following = F.lead(F.struct("at", "before")).over(order)
+    return (
+        delivered.withColumn("next", following)
+        .withColumn("periods", (F.coalesce(F.col("next.at"), F.col("dates") + 1) - F.col("at") - 1).cast("bigint"))
+        .where("periods > 0")
+        .select(*series, F.col("cutoff_date").alias("last_delivered"), F.col("after").alias("gap_from"),
+                F.coalesce("next.before", "last").alias("gap_to"), "periods", F.col("next").isNull().alias("still_open"))
+    )

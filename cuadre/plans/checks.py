@@ -239,9 +239,12 @@ def runnable_checks(
     cutoff_date: dt.date,
     operator: str,
     tolerance=DEFAULT_TOLERANCE,
+    combine=reconcile,
 ) -> tuple[dict[int, Reconciliation], dict[int, str]]:
     """Every check of the catalog that can run, reconciled (not yet executed), and why the others cannot.
 
+    ``combine`` says what is made of a check's typed extract, target, measures and the tolerance, if not a reconciliation.
+
     ``extracts`` gives the extract of a check id; ``summaries`` holds its number of rows and its unreadable
     columns.  A check cannot run when its id repeats, a measure is not a target column, its extract is empty,
     or one of its dates or measures cannot be read.
@@ -263,7 +266,7 @@ def runnable_checks(
             broken = {extract.text_date, *required_fields(typed, target, definition)} & set(unreadable)
             if broken:
                 raise CheckError(f"check {cid} has unreadable values in {sorted(broken)}")
-            ready[cid] = reconcile(typed, target, definition.measures, tolerance)
+            ready[cid] = combine(typed, target, definition.measures, tolerance)
         except Exception as e:  # a broken check must not stop the others
             failures[cid] = f"{type(e).__name__}: {e}"
             log.warning("check %s cannot run: %s", cid, e)

@@ -28,6 +28,7 @@ from cuadre.operators.cells import (
     cast_wide_columns,
     wide_columns,
 )
+from cuadre.operators.deliveries import missed_periods
 from cuadre.operators.deliveries import resubmission_changes as cell_changes
 from cuadre.operators.lookups import (
     Dimensions,
@@ -503,6 +504,11 @@ def resubmission_changes(spark: SparkSession, root: str) -> DataFrame:
     return cell_changes(_rows(spark, root))
 
 
+def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Runs of periods for which an entity stopped delivering a format that it had delivered before."""
+    return missed_periods(_rows(spark, root))
+
+
 def duplicate_report_rows(spark: SparkSession, root: str) -> DataFrame:
     """Delivered rows that occur more than once; equal submission id and row number mean equal rows."""
     return (

@@ -47,6 +47,7 @@ JOB_SQL: dict[str, tuple[str | None, str]] = {
     "late_rows": (None, "late_report_rows"),
     "slice_inventory": (None, "slice_inventory"),
     "submission_ids": (None, "slice_submission_ids"),
+    "delivery_gaps": (None, "missed_delivery_periods"),
     "duplicate_report_rows": (None, "repeated_report_rows"),
     "resubmitted_files": (None, "resubmitted_files"),
     "resubmission_changes": ("cells", "resubmitted_cell_changes"),

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import partial
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,6 +18,7 @@ from pyspark.sql import functions as F
 
 from cuadre.operators.reconcile import STATUSES, TARGET_SUFFIX, Reconciliation
 from cuadre.operators.report import as_text
+from cuadre.operators.three_way import disagreements
 from cuadre.plans import checks
 from cuadre.plans.reconciliation_jobs import CHECK_ID, CUTOFF, OPERATOR, VALIDATION, check_catalog, extract_summaries
 from cuadre.settings import new_run_dir
@@ -93,6 +95,28 @@ def reconcile_all_origins(spark: SparkSession, root: str, check_id: int = CHECK_
     return checks.union_all([rows.select(F.lit(origin).alias("origin"), "*") for origin, rows in stored.items()])
 
 
+def three_way_reconcile(spark: SparkSession, root: str, origins: tuple[str, str] = ("dw_a", "dw_b")) -> DataFrame:
+    """Where two legacy origins and the migrated balances disagree, and which of the three is the odd one out.
+
+    Covers every check that can run for both origins.
+    """
+    delivered = read_table(spark, root, "legacy_balances").unionByName(read_table(spark, root, "other_origin_balances"))
+    catalog, ready = check_catalog(spark, root), {}
+    for origin in origins:
+        rows = delivered.where(F.col("origin") == F.lit(origin))
+        ready[origin], _ = checks.runnable_checks(
+            spark, catalog, partial(landed_extract, rows), extract_summaries(rows), CUTOFF, OPERATOR, combine=lambda *sides: sides)
+    first, second = ready.values()
+    parts = []
+    for cid in sorted(first.keys() & second.keys()):
+        source, target, measures, tolerance = first[cid]
+        found = disagreements(dict(zip(origins, (source, second[cid][0]), strict=True)), target, measures, tolerance=tolerance)
+        parts.append(found.select(F.lit(cid).cast("bigint").alias("check_id"), "*"))
+    if not parts:
+        raise checks.CheckError(f"no check can run for both {origins[0]} and {origins[1]}")
+    return checks.union_all(parts)
+
+
 # --- successive validation dates ----------------------------------------------
 
 

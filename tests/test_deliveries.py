@@ -2,7 +2,7 @@
 
 import datetime as dt
 
-from cuadre.operators.deliveries import resubmission_changes
+from cuadre.operators.deliveries import missed_periods, resubmission_changes
 
 DAY = dt.date(2024, 6, 30)
 SCHEMA = ("submission_id string, cutoff_date date, entity_type int, entity_code int, format_code int, unit_code int, "
@@ -30,3 +30,14 @@ def test_three_submissions_in_order_of_arrival(spark):
         ("S1", "S9", 3, 2): ("removed", "c", None),
         ("S5", "S1", 2, 2): ("removed", "", None),
     }
+
+
+def test_missed_periods_close_or_stay_open(spark):
+    month = lambda m: dt.date(2024, m, 1)
+    rows = [(311, 1, 5, month(m)) for m in (1, 2, 2, 5)] + [(311, 1, 6, month(m)) for m in (3, 4, 5, 6, 7)] + [(312, 1, 5, None), (312, 1, 6, month(7))]
+    df = spark.createDataFrame(rows, "format_code int, entity_type int, entity_code int, cutoff_date date")
+    assert sorted(tuple(r)[2:] for r in missed_periods(df).collect()) == [
+        (5, month(2), month(3), month(4), 2, False),
+        (5, month(5), month(6), month(7), 2, True),
+    ]
+    assert missed_periods(df.where("false")).count() == 0
