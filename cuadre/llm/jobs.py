@@ -24,8 +24,8 @@ def quality_ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Lines of five words and more that repeat an earlier line of the corpus, with that line."""
-    return line_duplicates.repeated_lines(read_table(spark, root, "documents"))
+    """Lines that repeat an earlier line of the corpus, with that line: exactly, or from five words on also nearly."""
+    return line_duplicates.repeated_lines(read_table(spark, root, "documents"), min_words=1)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:

@@ -82,6 +82,14 @@ def test_repeated_lines_match_brute_force(docs, empty):
     assert line_duplicates.repeated_lines(empty).count() == 0
 
 
+def test_short_lines_repeat_only_as_exact_copies(spark):
+    texts = ["Read more\n" + " ".join(words(1, 30)), "read more\nRead more\n\nRead more", "Read  more here\nRead more", " \n", None]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    found = line_duplicates.repeated_lines(df, min_words=1).collect()
+    assert {(r["doc_id"], r["line_no"], r["match_doc_id"], r["match_line_no"]) for r in found} == {(1, 1, 0, 0), (1, 3, 0, 0), (2, 1, 0, 0)}
+    assert line_duplicates.repeated_lines(df).count() == 0
+
+
 def test_benchmark_passages_in_any_order(spark, docs, empty):
     item = words(1, 120)[10:40]
     bench = spark.createDataFrame([(7, " ".join(item[15:] + item[:15])), (8, None), (9, "two words"), (10, " ".join(words(9, 30)))], "item_id bigint, text string")
