@@ -9,12 +9,14 @@ similarity of at least ``PERCENT``. This is an exact set-similarity join:
 * two similar lines then share a token among their first few (prefix filter), at
   positions that leave room for enough more (positional filter), and have similar
   lengths (length filter);
+* sketches of 128 bits tell most pairs that differ in too many tokens (sketch filter);
 * the similarity of the remaining pairs is verified on the full sets.
 
 Tokens that only one line has in its prefix are dropped before anything is joined. Each
 line is first compared with the earliest line of each of its tokens. This settles nearly all
 members of large groups of copies, so they never meet each other in pairs; what is left
-is compared with every earlier line.
+is compared with every earlier line. Full sets are computed only for lines of pairs that pass
+all filters, so what is moved grows with the similar lines, not with the pairs of a common token.
 
 Tokens are computed on Arrow batches (``line_tokens``); Spark does all grouping and joining.
 Defined results: null texts have no lines; lines without a word are never removed; lines of
@@ -65,16 +67,16 @@ def _rarity(texts: DataFrame) -> np.ndarray:
 
 
 def _lines(texts: DataFrame, classes: np.ndarray, min_words: int, percent: int | None = None) -> DataFrame:
-    """One row per line: place, hashes k1 and k2 of its characters, number n of distinct tokens, and tokens in order."""
+    """One row per line: place, hashes k1 and k2 of its characters, number n of distinct tokens, their sketch (s1, s2), and tokens in order."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for b in batches:
             for text, lines in line_tokens(b.column("text"), classes, min_words, percent):
                 yield pa.RecordBatch.from_arrays([b.column("id").take(pa.array(text)), *lines.columns], names=["id", *lines.schema.names])
 
-    kind = T.StructType([texts.schema["id"], *T.StructType.fromDDL("no int, k1 bigint, k2 bigint, n int, tokens array<bigint>")])
+    kind = T.StructType([texts.schema["id"], *T.StructType.fromDDL("no int, k1 bigint, k2 bigint, n int, s1 bigint, s2 bigint, tokens array<bigint>")])
     place = (F.col("id").cast("decimal(20,0)") * F.lit(LINES) + F.col("no")).cast("decimal(31,0)")
-    return texts.mapInArrow(describe, kind).select(place.alias("place"), "k1", "k2", "n", "tokens")
+    return texts.mapInArrow(describe, kind).select(place.alias("place"), "k1", "k2", "n", "s1", "s2", "tokens")
 
 
 def _exact_copies(lines: DataFrame) -> DataFrame:
@@ -90,17 +92,18 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     classes = _rarity(texts)
     every = stored(_lines(texts, classes, min_words, percent), "line-prefixes")
     copies = _exact_copies(every)
-    prefixes = without(every.select("place", "n", "tokens"), "place", copies.select("x").distinct())
+    prefixes = without(every.select("place", "n", "s1", "s2", "tokens"), "place", copies.select("x").distinct())
     shared = stored(prefixes.select(F.explode("tokens").alias("token")).groupBy("token").count().where("count > 1").select("token"), "line-tokens")
-    prefixes = prefixes.select("place", "n", F.posexplode("tokens").alias("at", "token"))
+    prefixes = prefixes.select("place", "n", "s1", "s2", F.posexplode("tokens").alias("at", "token"))
     entries = stored(maybe_in(prefixes, F.col("token"), shared, "token").join(shared, "token", "left_semi")
-                     .select("token", "place", "n", (F.col("n") - F.col("at")).alias("left")), "line-entries")
-    candidates = entries.select("place", document_of("place").cast(id_type).alias("id"))
-    sets = stored(maybe_in(_lines(maybe_in(texts, F.col("id"), candidates, "id"), classes, min_words), F.col("place"), candidates, "place")
-                  .select("place", "tokens"), "line-sets")
+                     .select("token", "place", "n", "s1", "s2", (F.col("n") - F.col("at")).alias("left")), "line-entries")
 
     def verified(pairs: DataFrame) -> DataFrame:
         """Of pairs (x, y) those similar enough, reduced to one y for each x."""
+        members = pairs.select(F.explode(F.array("x", "y")).alias("place")).distinct()
+        members = stored(members.select("place", document_of("place").cast(id_type).alias("id")), "line-members")
+        sets = stored(maybe_in(_lines(maybe_in(texts, F.col("id"), members, "id"), classes, min_words), F.col("place"), members, "place")
+                      .select("place", "tokens"), "line-sets")
         return (
             pairs.join(sets.select(F.col("place").alias("x"), F.col("tokens").alias("xs")), "x")
             .join(sets.select(F.col("place").alias("y"), F.col("tokens").alias("ys")), "y")
@@ -109,16 +112,19 @@ def repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
         )
 
     def pairs(later: DataFrame, earlier: DataFrame) -> DataFrame:
-        """Pairs (x, y) of lines that share a token and pass the length and positional filters."""
-        return (
-            later.select("token", F.col("place").alias("x"), F.col("left").alias("xleft"), F.col("n").alias("xn"))
-            .join(earlier.select("token", F.col("place").alias("y"), F.col("left").alias("yleft"), F.col("n").alias("yn")), "token")
+        """Pairs (x, y) of lines that share a token and pass the length, positional and sketch filters."""
+        x = later.select("token", F.col("place").alias("x"), *[F.col(c).alias(f"x{c}") for c in ("left", "n", "s1", "s2")])
+        y = earlier.select("token", F.col("place").alias("y"), *[F.col(c).alias(f"y{c}") for c in ("left", "n", "s1", "s2")])
+        both = F.col("xn") + F.col("yn")
+        apart = sum(F.bit_count(F.col(f"x{s}").bitwiseXOR(F.col(f"y{s}"))) for s in ("s1", "s2"))
+        return stored(
+            x.join(y, "token")
             .where((F.col("y") < F.col("x")) & (100 * F.least("xn", "yn") >= percent * F.greatest("xn", "yn")))
-            .where((100 + percent) * F.least("xleft", "yleft") >= percent * (F.col("xn") + F.col("yn")))
-            .select("x", "y").distinct()
-        )
+            .where((100 + percent) * F.least("xleft", "yleft") >= percent * both)
+            .where((100 + percent) * (both - apart) >= 2 * percent * both)
+            .select("x", "y").distinct(), "line-pairs")
 
-    earliest = entries.groupBy("token").agg(F.min(F.struct("place", "n", "left")).alias("e")).select("token", "e.*")
+    earliest = entries.groupBy("token").agg(F.min(F.struct("place", "n", "s1", "s2", "left")).alias("e")).select("token", "e.*")
     settled = stored(verified(pairs(entries, earliest)), "line-matches")
     open_ = entries.join(settled.select(F.col("x").alias("place")), "place", "left_anti")
     return copies.unionAll(settled).unionAll(verified(pairs(open_, entries))).select(

@@ -97,8 +97,9 @@ def line_tokens(texts: pa.Array, classes: np.ndarray, min_words: int, percent: i
     """The lines with at least ``min_words`` words, as batches with the number of each line's text.
 
     A line has its number in the text, two hashes of its characters, the number of its distinct
-    tokens, and the tokens in order: all of them, or as many as the prefix filter for a
-    similarity of ``percent`` needs.
+    tokens, a sketch of them, and the tokens in order: all of them, or as many as the prefix
+    filter for a similarity of ``percent`` needs. Each distinct token flips one of the sketch's
+    128 bits, so two lines have at least as many tokens of their own as their sketches differ in bits.
     """
     for first_text, data, edges in chunks(texts):
         starts, ends = words(data, edges)
@@ -139,10 +140,13 @@ def line_tokens(texts: pa.Array, classes: np.ndarray, min_words: int, percent: i
         new[begin] = True
         seen = np.concatenate(([0], np.cumsum(new)))
         distinct = seen[end] - seen[begin]
+        flips = np.where(new, np.uint64(1) << (tokens & np.uint64(63)), np.uint64(0))
+        upper = (tokens & np.uint64(64)) != 0
+        sketch = [np.bitwise_xor.reduceat(np.where(half, flips, np.uint64(0)), begin).view(np.int64) for half in (~upper, upper)]
         wanted = distinct if percent is None else distinct - (distinct * percent + 99) // 100 + 1
         new &= seen[1:] - np.repeat(seen[begin], size) <= np.repeat(wanted, size)
         offsets = np.concatenate(([0], np.cumsum(wanted))).astype(np.int32)
         yield first_text + text, pa.RecordBatch.from_arrays(
-            [pa.array(number.astype(np.int32)), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(distinct.astype(np.int32)),
+            [pa.array(number.astype(np.int32)), pa.array(keys[:, 0]), pa.array(keys[:, 1]), pa.array(distinct.astype(np.int32)), *map(pa.array, sketch),
              pa.ListArray.from_arrays(pa.array(offsets), pa.array(tokens[new].view(np.int64)))],
-            names=["no", "k1", "k2", "n", "tokens"])
+            names=["no", "k1", "k2", "n", "s1", "s2", "tokens"])

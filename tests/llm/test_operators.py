@@ -82,6 +82,23 @@ def test_repeated_lines_match_brute_force(docs, empty):
     assert line_duplicates.repeated_lines(empty).count() == 0
 
 
+def test_lines_that_only_share_a_rare_phrase_are_not_compared_in_full(spark, monkeypatch):
+    rng, phrase, common = random.Random(3), words(7, 6), words(8, 12)
+    texts = [" ".join(rng.choices(common, k=20) + phrase + rng.choices(common, k=20)) for _ in range(200)]
+    texts.append(texts[0] + " end")
+    moved = {}
+
+    def stored(df, job, **options):
+        df = df.localCheckpoint()
+        moved[job] = moved.get(job, 0) + df.count()
+        return df
+
+    monkeypatch.setattr(line_duplicates, "stored", stored)
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert [(r["doc_id"], r["match_doc_id"]) for r in line_duplicates.repeated_lines(df).collect()] == [(200, 0)]
+    assert moved["line-entries"] >= 200 and moved["line-sets"] < 20
+
+
 def test_short_lines_repeat_only_as_exact_copies(spark):
     texts = ["Read more\n" + " ".join(words(1, 30)), "read more\nRead more\n\nRead more", "Read  more here\nRead more", " \n", None]
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
