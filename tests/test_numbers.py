@@ -2,7 +2,10 @@
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
 from cuadre.functions.numbers import decode_packed_date, is_number, to_number, truncate_to_int
+from cuadre.operators.cells import route_typed_values
 
 
 def values(spark, texts, fn):
@@ -36,3 +39,10 @@ def test_packed_dates(spark):
         None,
         None,
     ]
+
+
+def test_typed_slots_parse_each_value_once(spark):
+    text = F.col("id").cast("string")
+    cells = spark.range(3).select(text.alias("value"), text.alias("type_name"), text.alias("row_col1"))
+    plan = route_typed_values(cells)._jdf.queryExecution().optimizedPlan().toString()
+    assert 1 <= plan.upper().count("RLIKE") <= 4  # the value once, and the packed date's own text
