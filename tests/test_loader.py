@@ -208,3 +208,11 @@ def test_batch_status_ties_and_default_state(spark):
     got = {r["batch_id"]: r for r in B.batch_status(ev).collect()}
     assert got[1]["status"] == "Failed" and got[1]["sqlstate"] == "HY000" and got[1]["events"] == 2
     assert got[2]["status"] == "Successful" and got[2]["sqlstate"] is None
+
+
+def test_what_cells_share_is_looked_up_once_for_a_row(spark):
+    """Entity, unit and line are joined below the step that unpivots rows; only columns and types above it."""
+    plan = facts(spark, [row()])._jdf.queryExecution().optimizedPlan().toString()
+    above, below = plan.split("Generate stack", 1)
+    assert all(c in above for c in ("c_column_no", "ct_type_id"))
+    assert all(c not in above and c in below for c in ("e_entity_code", "u_unit_code", "l_line_code"))
