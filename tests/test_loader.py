@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cuadre.operators import batches as B
 from cuadre.operators.lookups import Dimensions
+from cuadre.operators.parallel import spread
 from cuadre.plans import load as L
 
 END = dt.date(9999, 12, 31)
@@ -216,3 +217,14 @@ def test_what_cells_share_is_looked_up_once_for_a_row(spark):
     above, below = plan.split("Generate stack", 1)
     assert all(c in above for c in ("c_column_no", "ct_type_id"))
     assert all(c not in above and c in below for c in ("e_entity_code", "u_unit_code", "l_line_code"))
+
+
+def test_spreading_runs_no_job(spark):
+    """The rows are numbered by a window, which needs a shuffle; deciding how to spread them must not run it."""
+    rows = spark.range(100).selectExpr("id", "row_number() OVER (PARTITION BY id % 3 ORDER BY id) AS seq")
+    spark.sparkContext.setJobGroup("spreading", "")
+    try:
+        spread(rows, 1000)
+        assert not spark.sparkContext.statusTracker().getJobIdsForGroup("spreading")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
