@@ -139,16 +139,29 @@ def least_matches(percent: int) -> float:
     return n * p - 7 * sqrt(n * p * (1 - p))
 
 
-def crowded(classes: DataFrame, roots: DataFrame) -> DataFrame:
+def with_root(rows: DataFrame, roots: DataFrame) -> DataFrame:
+    """``rows`` with the component of each id, which is the id itself where it has no link."""
+    return rows.join(roots, F.col("id") == F.col("node"), "left").select(*rows.columns, F.coalesce("root", "id").alias("root"))
+
+
+def crowded_at_first(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """``crowded`` for the prefixes of all classes. Nearly all of them are not crowded; their members are counted, but not moved."""
+    prefixes = F.array(*[F.substring("signature", 1 + 2 * DEPTH * t, 2 * MIN_PREFIX) for t in range(TREES)])
+    members = with_root(classes, roots).select("id", "n_shingles", "root", F.posexplode(prefixes).alias("tree", "prefix"))
+    key = F.xxhash64("tree", "prefix")
+    several = (
+        members.groupBy(key.alias("key")).agg(F.count(F.lit(1)).alias("n"), F.min("root").alias("least"), F.max("root").alias("most"))
+        .where((F.col("n") > NEIGHBOURS + 1) & (F.col("least") != F.col("most"))).select("key")
+    )
+    several = stored(several, "near-prefixes")
+    return crowded(maybe_in(members.withColumn("key", key), F.col("key"), several, "key").drop("key"))
+
+
+def crowded(members: DataFrame) -> DataFrame:
     """Members of each prefix that more documents share than have met as neighbours, if they are of several components.
 
     ``main`` is the component with most members of the prefix, ``n_main`` their number and ``n_other`` that of all others.
     """
-    prefixes = F.array(*[F.substring("signature", 1 + 2 * DEPTH * t, 2 * MIN_PREFIX) for t in range(TREES)])
-    members = (
-        classes.join(roots, F.col("id") == F.col("node"), "left")
-        .select("id", "n_shingles", F.coalesce("root", "id").alias("root"), F.posexplode(prefixes).alias("tree", "prefix"))
-    )
     shared = (
         members.groupBy("tree", "prefix", "root").agg(F.count(F.lit(1)).alias("n")).groupBy("tree", "prefix")
         .agg(F.max_by("root", F.struct("n", "root")).alias("main"), F.max("n").alias("n_main"), (F.sum("n") - F.max("n")).alias("n_other"))
@@ -254,7 +267,9 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", widt
     links = confirmed(pairs, docs, id_col, text_col, width, percent)
     roots = stored(components(links.unionAll(members.select(F.col("class_id").alias("a"), F.col("id").alias("b")))), "near-roots")
     for central in (True, False):
-        rest = stored(crowded(leaders, roots), "near-crowded")
+        # Components only grow, so a prefix that was not crowded before is not crowded now.
+        rest = crowded_at_first(leaders, roots) if central else crowded(with_root(rest.select("id", "n_shingles", "tree", "prefix"), roots))
+        rest = stored(rest, "near-crowded")
         if rest.isEmpty():
             break
         if central:

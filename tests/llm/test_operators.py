@@ -230,3 +230,18 @@ def test_every_different_message_is_kept(spark):
         ("t", 1, 1, 0, "Hello there"), ("t", 1, 1, 0, "Other text"), ("t", 2, 1, 1, "Fine"), (None, 3, 3, 0, "No thread"), ("t", None, None, 0, "No id")}
     number = {r["text"]: r["conversation"] for r in got}
     assert len(got) == 5 and len(set(number.values())) == 4 and number["Fine"] == number["Other text"]
+
+
+def test_only_crowded_prefixes_are_kept(spark):
+    """Six documents share their first prefix, five of them in one component; all their other prefixes are their own."""
+    width = near_duplicates.TREES * near_duplicates.DEPTH
+    signs = [[7, 7, *range(1000 * i, 1000 * i + width - 2)] for i in range(1, 7)]
+    classes = spark.createDataFrame([(i, 10, b"".join(v.to_bytes(2, "big") for v in s)) for i, s in enumerate(signs, 1)],
+                                    "id bigint, n_shingles bigint, signature binary")
+    roots = spark.createDataFrame([(i, 1) for i in range(1, 6)], "node bigint, root bigint")
+    first = near_duplicates.crowded_at_first(classes, roots)
+    assert sorted((r["id"], r["tree"], r["root"], r["main"], r["n_main"], r["n_other"]) for r in first.collect()) == [
+        (i, 0, 6 if i == 6 else 1, 1, 5, 1) for i in range(1, 7)]
+    joined = spark.createDataFrame([(i, 1) for i in range(1, 7)], "node bigint, root bigint")
+    again = near_duplicates.with_root(first.select("id", "n_shingles", "tree", "prefix"), joined)
+    assert near_duplicates.crowded(again).isEmpty()
