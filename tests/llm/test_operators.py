@@ -4,6 +4,7 @@ import random
 import re
 import time
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -213,6 +214,22 @@ def test_language_model_learns_from_short_texts(spark):
     assert (language_model.train(df, vocabulary, kind) != language_model.start()).any()
 
 
+def test_language_model_looks_words_up_once(spark, monkeypatch):
+    df = spark.createDataFrame([(1, "the cat sat"), (2, None), (3, "on a mat")], "doc_id bigint, text string")
+    looked_up, numbers = [], language_model.numbers
+    monkeypatch.setattr(language_model, "numbers", lambda *a: looked_up.append(1) or numbers(*a))
+    out = language_model.score(df)
+    assert len(looked_up) == 1 and "text" not in out._jdf.queryExecution().analyzed().toString()
+    assert {r["doc_id"]: r["n_words"] for r in out.collect()} == {1: 3, 2: 0, 3: 3}
+
+
+def test_gradients_are_summed_by_class():
+    rng = np.random.default_rng(1)
+    classes, rows = rng.integers(0, 9, 500).astype(np.int16), rng.normal(size=(500, 4))
+    sums = language_model.sum_by_class(classes, rows)
+    assert np.allclose(sums[:9], [rows[classes == c].sum(axis=0) for c in range(9)]) and not sums[9:].any()
+
+
 def test_replies_form_conversations(spark):
     rows = [("t", 1, "u", "Hello there\nHow are you"), ("t", 2, "a", "Fine\n> how  are you"), ("t", 3, "u", "Good\n> Fine\n>> How are you"),
             ("t", 4, "u", "New topic"), ("t", 5, "a", None), ("s", 6, "a", "> Hello there\nother thread"), ("t", 2, "a", "Fine\n> how  are you")]
